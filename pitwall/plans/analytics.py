@@ -93,3 +93,58 @@ def race_classification(race_result: DataFrame, year: int, race_name: str) -> Da
 def season_table(driver_standing: DataFrame, year: int) -> DataFrame:
     """One season's driver standings by total points descending (Q10)."""
     return driver_standing.where(F.col("race_year") == year).orderBy(F.desc("total_points"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what each report returns; the
+# tests compare them with the Spark plans.
+
+def _summary_sql(entity: str, min_races: int, years: tuple[int, int] | None) -> str:
+    from pitwall.plans.marts import CALCULATED_CTE_SQL
+    era = (f"WHERE race_year BETWEEN {years[0]} AND {years[1]}" if years else "")
+    return "WITH " + CALCULATED_CTE_SQL + f"""
+SELECT {entity}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calculated {era} GROUP BY {entity} HAVING count(*) >= {min_races}
+ORDER BY total_points DESC"""
+
+
+def _ranked_sql(entity: str, min_races: int, rank_name: str) -> str:
+    return f"""SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS {rank_name}
+FROM ({_summary_sql(entity, min_races, None)}) ORDER BY avg_points DESC"""
+
+
+def _trend_sql(entity: str, min_races: int, rank_name: str, top: int) -> str:
+    from pitwall.plans.marts import CALCULATED_CTE_SQL
+    return "WITH " + CALCULATED_CTE_SQL + f""",
+summary AS (
+  SELECT {entity}, count(*) AS total_races, avg(calculated_points) AS avg_points
+  FROM calculated GROUP BY {entity} HAVING count(*) >= {min_races}
+),
+members AS (
+  SELECT {entity} FROM (SELECT {entity}, rank() OVER (ORDER BY avg_points DESC) AS r
+                        FROM summary) WHERE r <= {top} AND {entity} IS NOT NULL
+)
+SELECT race_year, {entity}, count(*) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points, avg(calculated_points) AS avg_points
+FROM calculated WHERE {entity} IN (SELECT {entity} FROM members)
+GROUP BY race_year, {entity} ORDER BY race_year, avg_points DESC"""
+
+
+DOMINANT_DRIVERS_SQL = _summary_sql("driver_name", 50, None)
+DOMINANT_DRIVERS_ERA_SQL = _summary_sql("driver_name", 50, (2001, 2020))
+DOMINANT_TEAMS_SQL = _summary_sql("team_name", 100, None)
+DOMINANT_TEAMS_ERA_SQL = _summary_sql("team_name", 100, (2011, 2020))
+RANKED_DRIVERS_SQL = _ranked_sql("driver_name", 50, "driver_rank")
+RANKED_TEAMS_SQL = _ranked_sql("team_name", 100, "team_rank")
+DRIVER_TREND_SQL = _trend_sql("driver_name", 50, "driver_rank", 10)
+TEAM_TREND_SQL = _trend_sql("team_name", 100, "team_rank", 5)
+
+
+def _season_table_sql(year: int) -> str:
+    from pitwall.plans.marts import DRIVER_STANDINGS_SQL
+    return f"SELECT * FROM ({DRIVER_STANDINGS_SQL}) WHERE race_year = {year} " \
+           "ORDER BY total_points DESC"
+
+
+SEASON_TABLE_SQL = _season_table_sql(2020)

@@ -326,3 +326,158 @@ def merge_driver_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, n
                  ["dob", "forename", "surname"], DRIVERS_MERGE_SCHEMA,
                  updated_column="updateDate", now=today if now is None else
                  F.lit(now).cast("date"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered under their dataset names)
+# that state the final tables independently of the Spark plans above; the
+# tests compare both. Load-time stamps are left out.
+
+RESULT_VERSIONS_SQL = """
+result_versions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_date, raceId, driverId
+      ORDER BY resultId NULLS LAST, constructorId NULLS LAST, number NULLS LAST,
+               grid NULLS LAST, position NULLS LAST, positionText NULLS LAST,
+               positionOrder NULLS LAST, points NULLS LAST, laps NULLS LAST,
+               time NULLS LAST, milliseconds NULLS LAST, fastestLap NULLS LAST,
+               rank NULLS LAST, fastestLapTime NULLS LAST, fastestLapSpeed NULLS LAST,
+               statusId NULLS LAST) AS rn
+    FROM results) WHERE rn = 1
+)"""
+
+RACE_RESULT_VERSIONS_SQL = RESULT_VERSIONS_SQL + """,
+race_result_versions AS (
+  SELECT v.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
+         CASE WHEN regexp_matches(ra.time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+              THEN CAST(ra.date AS TIMESTAMP) + CAST(ra.time AS INTERVAL) END AS race_date,
+         ci.location AS circuit_location,
+         d.name.forename || ' ' || d.name.surname AS driver_name,
+         d.number AS driver_number, d.nationality AS driver_nationality, co.name AS team,
+         v.grid, v.fastestLap AS fastest_lap, v.time AS race_time, v.points, v.position,
+         v.file_date
+  FROM result_versions v
+  JOIN races ra ON v.raceId = ra.raceId
+  JOIN circuits ci ON ra.circuitId = ci.circuitId
+  JOIN drivers d ON v.driverId = d.driverId
+  JOIN constructors co ON v.constructorId = co.constructorId
+),
+race_result AS (
+  SELECT * EXCLUDE (latest) FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_name) AS latest
+    FROM race_result_versions)
+  WHERE driver_name IS NULL OR file_date = latest
+)"""
+
+RACE_RESULT_SQL = "WITH " + RACE_RESULT_VERSIONS_SQL + "\nSELECT * FROM race_result"
+
+
+def _standings_sql(name: str, group: str, key: str, extra_cols: str) -> str:
+    return "WITH " + RACE_RESULT_VERSIONS_SQL + f""",
+final_groups AS (
+  SELECT {group}, sum(CAST(points AS DOUBLE)) AS total_points,
+         count(CASE WHEN position = 1 THEN 1 END) AS wins
+  FROM race_result GROUP BY ALL
+),
+final_ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC)
+                 AS INTEGER) AS rank
+  FROM final_groups
+),
+key_versions AS (
+  SELECT DISTINCT race_id, driver_name, file_date FROM race_result_versions
+  WHERE driver_name IS NOT NULL
+),
+valid AS (
+  SELECT v.*, (SELECT min(k.file_date) FROM key_versions k
+               WHERE k.race_id = v.race_id AND k.driver_name = v.driver_name
+                 AND k.file_date > v.file_date) AS valid_until
+  FROM race_result_versions v
+),
+touched AS (SELECT DISTINCT file_date AS at_d, race_year AS season FROM race_result_versions),
+visible AS (
+  SELECT t.at_d, v.* FROM valid v JOIN touched t
+    ON v.race_year = t.season AND v.file_date <= t.at_d
+   AND (v.valid_until IS NULL OR t.at_d < v.valid_until)
+),
+recomputes AS (
+  SELECT at_d, {group}, sum(CAST(points AS DOUBLE)) AS total_points,
+         count(CASE WHEN position = 1 THEN 1 END) AS wins
+  FROM visible GROUP BY ALL
+),
+recomputes_ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY at_d, race_year ORDER BY total_points DESC, wins DESC)
+                 AS INTEGER) AS rank
+  FROM recomputes
+),
+last_touch AS (SELECT season, max(at_d) AS last_at FROM touched GROUP BY season),
+stale_null AS (
+  SELECT r.* FROM recomputes_ranked r JOIN last_touch l ON r.race_year = l.season
+  WHERE r.{key} IS NULL AND r.at_d < l.last_at
+)
+SELECT race_year, {extra_cols}, total_points, wins, rank FROM final_ranked
+UNION ALL
+SELECT race_year, {extra_cols}, total_points, wins, rank FROM stale_null
+"""
+
+
+DRIVER_STANDINGS_SQL = _standings_sql("driver", "race_year, driver_name, driver_nationality",
+                                      "driver_name", "driver_name, driver_nationality")
+CONSTRUCTOR_STANDINGS_SQL = _standings_sql("team", "race_year, team", "team", "team")
+
+DRIVER_STANDINGS_REBUILD_SQL = "WITH " + RACE_RESULT_VERSIONS_SQL + """
+SELECT race_year, driver_name, driver_nationality, total_points, wins,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC)
+            AS INTEGER) AS rank
+FROM (SELECT race_year, driver_name, driver_nationality,
+             sum(CAST(points AS DOUBLE)) AS total_points,
+             count(CASE WHEN position = 1 THEN 1 END) AS wins
+      FROM race_result GROUP BY ALL)
+"""
+
+CALCULATED_CTE_SQL = RESULT_VERSIONS_SQL + """,
+calculated_versions AS (
+  SELECT ra.year AS race_year, co.name AS team_name, v.driverId AS driver_id,
+         d.name.forename || ' ' || d.name.surname AS driver_name, v.raceId AS race_id,
+         v.position, CAST(trunc(v.points) AS INTEGER) AS points,
+         11 - v.position AS calculated_points, v.file_date
+  FROM result_versions v
+  JOIN drivers d ON v.driverId = d.driverId
+  JOIN constructors co ON v.constructorId = co.constructorId
+  JOIN races ra ON v.raceId = ra.raceId
+  WHERE v.position <= 10
+),
+calculated AS (
+  SELECT f.race_year, f.team_name, f.driver_id, f.driver_name, f.race_id,
+         l.position, l.points, l.calculated_points, f.n > 1 AS updated
+  FROM (SELECT *, row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date) AS k,
+               count(*) OVER (PARTITION BY driver_id, race_id) AS n
+        FROM calculated_versions) f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY driver_id, race_id
+                                     ORDER BY file_date DESC) AS k
+        FROM calculated_versions) l
+    ON f.driver_id = l.driver_id AND f.race_id = l.race_id AND f.k = 1 AND l.k = 1
+)"""
+
+CALCULATED_RESULTS_SQL = "WITH " + CALCULATED_CTE_SQL + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points,
+       calculated_points FROM calculated"""
+
+PROCESSED_RESULTS_CTE_SQL = RESULT_VERSIONS_SQL + """,
+processed_results AS (
+  SELECT * EXCLUDE (latest) FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY resultId, raceId) AS latest
+    FROM result_versions)
+  WHERE resultId IS NULL OR raceId IS NULL OR file_date = latest
+)"""
+
+CALCULATED_REBUILD_SQL = "WITH " + PROCESSED_RESULTS_CTE_SQL + """
+SELECT ra.year AS race_year, co.name AS team_name,
+       d.name.forename || ' ' || d.name.surname AS driver_name, p.position, p.points,
+       CAST(11 - p.position AS INTEGER) AS calculated_points
+FROM processed_results p
+JOIN drivers d ON p.driverId = d.driverId
+JOIN constructors co ON p.constructorId = co.constructorId
+JOIN races ra ON p.raceId = ra.raceId
+WHERE p.position <= 10"""
