@@ -25,7 +25,7 @@ from pitwall import datasets as ds
 from pitwall.functions.columns import audit_time, full_name, race_timestamp
 from pitwall.layout import Layout
 from pitwall.operators import tables
-from pitwall.operators.dedupe import first_per_group, first_per_key_keep_null, latest_per_key
+from pitwall.operators.dedupe import first_per_group, first_per_key_keep_null, latest_rows_per_key
 from pitwall.sources.files import read_dataset, read_delivery
 
 BUCKET = "race_bucket"
@@ -125,10 +125,12 @@ def collapse_delivery(raw: DataFrame, dataset: ds.Dataset) -> DataFrame:
 def replay_fact(raw_all: DataFrame, dataset: ds.Dataset, data_source: str = "",
                 now=None) -> DataFrame:
     """Final processed table after applying every delivery in ``raw_all`` in
-    ascending label order, computed in one pass: per key the row of the latest
-    delivery holding it; NULL keys never match, so every such row stays."""
+    ascending label order, computed in one pass: per key the rows of the latest
+    delivery holding it (a delivery may hold a key twice, for results whose
+    repeat key differs from the merge key: both rows are inserted); NULL keys
+    never match, so every such row stays."""
     versions = to_processed(collapse_delivery(raw_all, dataset), dataset, data_source, None, now)
-    return latest_per_key(versions, dataset.keys, "file_date")
+    return latest_rows_per_key(versions, dataset.keys, "file_date")
 
 
 def delivery_versions(raw_all: DataFrame, dataset: ds.Dataset, data_source: str = "",
@@ -159,8 +161,11 @@ def upsert_fact_delivery(spark: SparkSession, layout: Layout, dataset: ds.Datase
     collapsed = collapse_delivery(delivery, dataset)
     out = (to_processed(collapsed, dataset, data_source, None, now)
            .withColumn(BUCKET, race_bucket("race_id", layout.race_buckets)))
+    # All source rows of a key replace all stored rows of it: a results delivery
+    # can carry one (result, race) key for two drivers, and both are kept.
     tables.upsert(spark, out, layout.processed_table(dataset.name), dataset.keys, [BUCKET],
-                  schema=stored_schema(dataset.name), spread_by=list(dataset.keys))
+                  schema=stored_schema(dataset.name), unique_source=False,
+                  spread_by=list(dataset.keys))
 
 
 def ingest_fact(spark: SparkSession, layout: Layout, dataset: ds.Dataset, file_date: str,

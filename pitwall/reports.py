@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import datasets as ds
-from pitwall.plans import analytics, marts
+from pitwall.plans import analytics, calendar, laps, marts, quality, seasons
 from pitwall.plans.warehouse import Replay
 
 # Season and era defaults of the analysis notebooks.
@@ -136,6 +136,187 @@ def season_table(spark: SparkSession, root: str, year: int = SHOWCASE_YEAR) -> D
     return analytics.season_table(Replay(spark, root).driver_standing(), year)
 
 
+# ------------------------------------------------------------ delivery calendar
+
+def _facts(r: Replay) -> dict[str, DataFrame]:
+    return {d.name: r.raw(d.name) for d in ds.FACTS}
+
+
+def weekly_batch_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.weekly_batch_assignment(Replay(spark, root).raw("races"))
+
+
+def landed_batches(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.landed_batches(spark, list(_facts(Replay(spark, root)).values()))
+
+
+def touched_seasons(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return calendar.touched_seasons(r.raw("results"), r.raw("races"))
+
+
+# ------------------------------------------------------------ data quality
+
+def delivery_validation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.delivery_validation(_facts(Replay(spark, root)))
+
+
+def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return quality.quarantine_results(r.raw("results"), r.raw("races"), r.raw("drivers"),
+                                      r.raw("constructors"))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return quality.orphan_references({d.name: r.raw(d.name) for d in ds.ALL})
+
+
+def duplicate_result_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_result_pairs(Replay(spark, root).raw("results"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return quality.late_arrivals(spark, _facts(r), r.raw("races"))
+
+
+def result_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return quality.result_corrections(Replay(spark, root).raw("results"))
+
+
+def race_time_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return quality.race_time_parse_failures(Replay(spark, root).raw("races"))
+
+
+def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_drivers(Replay(spark, root).raw("drivers"))
+
+
+def lap_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.lap_series_gaps(Replay(spark, root).raw("lap_times"))
+
+
+# ------------------------------------------------------------ laps, stops, qualifying
+
+def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
+    return laps.fastest_lap_per_race(Replay(spark, root).processed("lap_times"))
+
+
+def driver_race_lap_stats(spark: SparkSession, root: str) -> DataFrame:
+    return laps.driver_race_lap_stats(Replay(spark, root).processed("lap_times"))
+
+
+def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_position_changes(Replay(spark, root).processed("lap_times"))
+
+
+def gap_to_leader_by_lap(spark: SparkSession, root: str) -> DataFrame:
+    return laps.gap_to_leader_by_lap(Replay(spark, root).processed("lap_times"))
+
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    return laps.pit_stop_summary(Replay(spark, root).processed("pit_stops"))
+
+
+def fastest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return laps.fastest_pit_stops(r.processed("pit_stops"), r.processed("races"))
+
+
+def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
+    return laps.qualifying_best_times(Replay(spark, root).processed("qualifying"))
+
+
+def qualifying_to_grid(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return laps.qualifying_to_grid(r.processed("qualifying"), r.processed("results"))
+
+
+def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return laps.stint_lengths(r.processed("pit_stops"), r.processed("lap_times"))
+
+
+def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return laps.circuit_lap_records(r.processed("lap_times"), r.processed("races"))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return laps.column_profile(Replay(spark, root).raw("lap_times"))
+
+
+# ------------------------------------------------------------ seasons and careers
+
+def season_champions(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.season_champions(r.driver_standing(), r.constructor_standing())
+
+
+def race_winners(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.race_winners(r.processed("results"), r.raw("races"), r.processed("drivers"),
+                                r.processed("constructors"))
+
+
+def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.driver_career_summary(r.processed("results"), r.raw("races"))
+
+
+def constructor_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.constructor_career_summary(r.processed("results"), r.raw("races"))
+
+
+def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.grid_to_finish_gain(r.processed("results"), r.raw("races"))
+
+
+def standings_progression(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.standings_progression(r.processed("results"), r.raw("races"))
+
+
+def win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.win_streaks(r.processed("results"), r.raw("races"))
+
+
+def hat_tricks(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.hat_tricks(r.processed("results"), r.processed("qualifying"))
+
+
+def retirement_rate_by_season(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.retirement_rate_by_season(r.processed("results"), r.raw("races"))
+
+
+def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.season_calendar(r.raw("races"), r.raw("circuits"))
+
+
+def points_by_nationality(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.points_by_nationality(r.processed("results"), r.raw("races"),
+                                         r.processed("drivers"))
+
+
+def driver_age_at_first_win(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.driver_age_at_first_win(r.processed("results"), r.raw("races"),
+                                           r.processed("drivers"))
+
+
+def constructor_lineups(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay(spark, root)
+    return seasons.constructor_lineups(r.processed("results"), r.raw("races"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "Window", "F", "ds", "analytics", "marts", "Replay",
-    "annotations"}]
+    "annotations", "calendar", "laps", "quality", "seasons"}]

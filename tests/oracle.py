@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -34,8 +35,10 @@ def _norm(v):
         return (1, tuple(_norm(x) for x in v.tolist()))
     if isinstance(v, pd.Timestamp):
         return (1, v.to_pydatetime().replace(tzinfo=None).isoformat())
-    if hasattr(v, "isoformat"):
-        return (1, v.isoformat())
+    if isinstance(v, dt.datetime):
+        return (1, v.replace(tzinfo=None).isoformat())
+    if isinstance(v, dt.date):
+        return (1, dt.datetime(v.year, v.month, v.day).isoformat())
     if isinstance(v, bool):
         return (1, int(v))
     if isinstance(v, int):
