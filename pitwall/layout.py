@@ -65,3 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     jsc = spark.sparkContext._jsc
     d = jsc.sc().getCheckpointDir()
     return d.get() if d.isDefined() else None
+
+
+def run_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables under the cluster's shared checkpoint
+    folder (or, when none is set, the session's warehouse folder)."""
+    import uuid
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/pitwall-{name}-{uuid.uuid4().hex[:12]}"

@@ -93,7 +93,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
         _writer(spark.createDataFrame([], schema), partition_by, "overwrite").parquet(path)
 
 
-def _touched(target: DataFrame, source: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def in_touched_partitions(target: DataFrame, source: DataFrame,
+                          partition_by: Sequence[str]) -> DataFrame:
     """Target rows in the partitions the source touches. A NULL partition value
     is matched null-safely so NULL-key rows already stored survive."""
     parts = source.select(*partition_by).distinct()
@@ -133,7 +134,7 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         return
     target = read_table(spark, path, schema)
     if partition_by:
-        target = _touched(target, source, partition_by)
+        target = in_touched_partitions(target, source, partition_by)
     source_keys = source.where(~has_null(keys)).select(*keys).distinct()
     kept = target.join(source_keys, list(keys), "left_anti")
     combined = conform(kept, schema).unionByName(source)
@@ -174,7 +175,7 @@ def merge(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]
     ensure_table(spark, path, schema, partition_by)
     target = read_table(spark, path, schema)
     if partition_by:
-        target = _touched(target, src, partition_by)
+        target = in_touched_partitions(target, src, partition_by)
     t = target.withColumn("__t", F.lit(True)).alias("t")
     s = src.withColumn("__s", F.lit(True)).alias("s")
     cond = None
@@ -244,3 +245,16 @@ def reset_layer(spark: SparkSession, database: str, location: str) -> None:
     fresh root."""
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame that several later plans reuse, once.
+
+    With a checkpoint folder (the cluster's shared one) the rows are written
+    there and the lineage is cut, so a lost executor never recomputes the
+    chain and later plans stay shallow. Without one the rows are persisted,
+    which Spark recomputes from lineage if an executor goes away."""
+    from pitwall.layout import checkpoint_root
+    if checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()

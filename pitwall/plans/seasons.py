@@ -281,3 +281,16 @@ HAT_TRICKS_SQL = _with_results(ctes=QUALIFYING_P, body="""
 SELECT DISTINCT q.race_id, q.driver_id FROM qualifying_p q
 JOIN pr ON pr.raceId = q.race_id AND pr.driverId = q.driver_id
 WHERE q.position = 1 AND pr.position = 1 AND pr.rank = 1""")
+
+
+def _champions_sql() -> str:
+    from pitwall.plans.marts import CONSTRUCTOR_STANDINGS_SQL, DRIVER_STANDINGS_SQL
+    return f"""
+SELECT race_year, 'driver' AS kind, driver_name AS name, total_points, wins
+FROM ({DRIVER_STANDINGS_SQL}) WHERE rank = 1 AND driver_name IS NOT NULL
+UNION ALL
+SELECT race_year, 'team' AS kind, team AS name, total_points, wins
+FROM ({CONSTRUCTOR_STANDINGS_SQL}) WHERE rank = 1 AND team IS NOT NULL"""
+
+
+SEASON_CHAMPIONS_SQL = _champions_sql()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import datasets as ds
+from pitwall.operators import tables
 from pitwall.plans import ingest, marts
 from pitwall.sources.landing import read_landing
 
@@ -28,6 +29,24 @@ class Replay:
         self.root = root
         self.data_source = data_source
         self.now = now
+        self._kept: dict[str, DataFrame] = {}
+
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, data_source: str = "") -> "Replay":
+        """The session's warehouse over ``root``: reports reuse its materialized
+        processed tables instead of rebuilding them per report."""
+        key = (id(spark), spark.sparkContext.applicationId, root, data_source)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, root, data_source)
+        return cls._shared[key]
+
+    def _keep(self, key: str, build) -> DataFrame:
+        """Build a table that later plans reuse once (see ``tables.materialize``)."""
+        if key not in self._kept:
+            self._kept[key] = tables.materialize(build())
+        return self._kept[key]
 
     def raw(self, name: str) -> DataFrame:
         return read_landing(self.spark, self.root, name)
@@ -47,19 +66,20 @@ class Replay:
         delivery upserted in label order."""
         dataset = ds.BY_NAME[name]
         if dataset.is_fact:
-            return ingest.replay_fact(self.raw(name), dataset, self.data_source, self.now)
-        return ingest.to_processed(self.raw(name), dataset, self.data_source, self.last_label,
-                                   self.now)
+            return self._keep(name, lambda: ingest.replay_fact(
+                self.raw(name), dataset, self.data_source, self.now))
+        return self._keep(name, lambda: ingest.to_processed(
+            self.raw(name), dataset, self.data_source, self.last_label, self.now))
 
     def result_versions(self) -> DataFrame:
         """Each delivery's collapsed results: what each delivery wrote."""
-        return ingest.delivery_versions(self.raw("results"), ds.RESULTS, self.data_source,
-                                        self.now)
+        return self._keep("result_versions", lambda: ingest.delivery_versions(
+            self.raw("results"), ds.RESULTS, self.data_source, self.now))
 
     def race_result_versions(self) -> DataFrame:
-        return marts.enrich_results(self.result_versions(), self.processed("races"),
-                                    self.processed("circuits"), self.processed("drivers"),
-                                    self.processed("constructors"), self.now)
+        return self._keep("race_result_versions", lambda: marts.enrich_results(
+            self.result_versions(), self.processed("races"), self.processed("circuits"),
+            self.processed("drivers"), self.processed("constructors"), self.now))
 
     def race_result(self) -> DataFrame:
         return marts.replay_race_results(self.result_versions(), self.processed("races"),

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import datasets as ds
-from pitwall.plans import analytics, calendar, laps, marts, quality, seasons
+from pitwall.layout import Layout, run_root
+from pitwall.operators import tables
+from pitwall.plans import analytics, calendar, laps, marts, overwrite, quality, seasons
+from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
 # Season and era defaults of the analysis notebooks.
@@ -24,106 +27,107 @@ SHOWCASE_YEAR = 2020
 # ------------------------------------------------------------ processed layer
 
 def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("circuits")
+    return Replay.shared(spark, root).processed("circuits")
 
 
 def ingest_races(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("races")
+    return Replay.shared(spark, root).processed("races")
 
 
 def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("constructors")
+    return Replay.shared(spark, root).processed("constructors")
 
 
 def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("drivers")
+    return Replay.shared(spark, root).processed("drivers")
 
 
 def ingest_results(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("results")
+    return Replay.shared(spark, root).processed("results")
 
 
 def ingest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("pit_stops")
+    return Replay.shared(spark, root).processed("pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("lap_times")
+    return Replay.shared(spark, root).processed("lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).processed("qualifying")
+    return Replay.shared(spark, root).processed("qualifying")
 
 
 # ------------------------------------------------------------ presentation layer
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).race_result()
+    return Replay.shared(spark, root).race_result()
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).driver_standing()
+    return Replay.shared(spark, root).driver_standing()
 
 
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).constructor_standing()
+    return Replay.shared(spark, root).constructor_standing()
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    return Replay(spark, root).calculated()
+    return Replay.shared(spark, root).calculated()
 
 
 def calculated_race_results_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return marts.rebuild_calculated(r.processed("results"), r.processed("races"),
                                     r.processed("drivers"), r.processed("constructors"))
 
 
 def driver_standings_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return marts.standings(Replay(spark, root).race_result(), marts.DRIVER_GROUP, "driver_name")
+    rr = Replay.shared(spark, root).race_result()
+    return marts.standings(rr, marts.DRIVER_GROUP, "driver_name")
 
 
 # ------------------------------------------------------------ dominance analytics
 
 def dominant_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dominant_drivers(Replay(spark, root).calculated())
+    return analytics.dominant_drivers(Replay.shared(spark, root).calculated())
 
 
 def dominant_drivers_era(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dominant_drivers(Replay(spark, root).calculated(), years=DRIVER_ERA)
+    return analytics.dominant_drivers(Replay.shared(spark, root).calculated(), years=DRIVER_ERA)
 
 
 def dominant_teams(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dominant_teams(Replay(spark, root).calculated())
+    return analytics.dominant_teams(Replay.shared(spark, root).calculated())
 
 
 def dominant_teams_era(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dominant_teams(Replay(spark, root).calculated(), years=TEAM_ERA)
+    return analytics.dominant_teams(Replay.shared(spark, root).calculated(), years=TEAM_ERA)
 
 
 def ranked_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.ranked_drivers(Replay(spark, root).calculated())
+    return analytics.ranked_drivers(Replay.shared(spark, root).calculated())
 
 
 def ranked_teams(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.ranked_teams(Replay(spark, root).calculated())
+    return analytics.ranked_teams(Replay.shared(spark, root).calculated())
 
 
 def driver_trend(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.driver_trend(Replay(spark, root).calculated())
+    return analytics.driver_trend(Replay.shared(spark, root).calculated())
 
 
 def team_trend(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.team_trend(Replay(spark, root).calculated())
+    return analytics.team_trend(Replay.shared(spark, root).calculated())
 
 
 def race_classification(spark: SparkSession, root: str, year: int = SHOWCASE_YEAR,
                         race_name: str | None = None) -> DataFrame:
     """One race's rows; without a name, the season's last race by date (then id)."""
-    rr = Replay(spark, root).race_result()
+    rr = Replay.shared(spark, root).race_result()
     if race_name is not None:
         return analytics.race_classification(rr, year, race_name)
-    races = Replay(spark, root).raw("races")
+    races = Replay.shared(spark, root).raw("races")
     last = (races.where(F.col("year") == year)
             .withColumn("k", F.row_number().over(
                 Window.orderBy(F.desc_nulls_last("date"), F.desc("raceId"))))
@@ -133,7 +137,7 @@ def race_classification(spark: SparkSession, root: str, year: int = SHOWCASE_YEA
 
 
 def season_table(spark: SparkSession, root: str, year: int = SHOWCASE_YEAR) -> DataFrame:
-    return analytics.season_table(Replay(spark, root).driver_standing(), year)
+    return analytics.season_table(Replay.shared(spark, root).driver_standing(), year)
 
 
 # ------------------------------------------------------------ delivery calendar
@@ -143,180 +147,215 @@ def _facts(r: Replay) -> dict[str, DataFrame]:
 
 
 def weekly_batch_assignment(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.weekly_batch_assignment(Replay(spark, root).raw("races"))
+    return calendar.weekly_batch_assignment(Replay.shared(spark, root).raw("races"))
 
 
 def landed_batches(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.landed_batches(spark, list(_facts(Replay(spark, root)).values()))
+    return calendar.landed_batches(spark, list(_facts(Replay.shared(spark, root)).values()))
 
 
 def touched_seasons(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return calendar.touched_seasons(r.raw("results"), r.raw("races"))
 
 
 # ------------------------------------------------------------ data quality
 
 def delivery_validation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.delivery_validation(_facts(Replay(spark, root)))
+    return quality.delivery_validation(_facts(Replay.shared(spark, root)))
 
 
 def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return quality.quarantine_results(r.raw("results"), r.raw("races"), r.raw("drivers"),
                                       r.raw("constructors"))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return quality.orphan_references({d.name: r.raw(d.name) for d in ds.ALL})
 
 
 def duplicate_result_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_result_pairs(Replay(spark, root).raw("results"))
+    return quality.duplicate_result_pairs(Replay.shared(spark, root).raw("results"))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return quality.late_arrivals(spark, _facts(r), r.raw("races"))
 
 
 def result_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return quality.result_corrections(Replay(spark, root).raw("results"))
+    return quality.result_corrections(Replay.shared(spark, root).raw("results"))
 
 
 def race_time_parse_failures(spark: SparkSession, root: str) -> DataFrame:
-    return quality.race_time_parse_failures(Replay(spark, root).raw("races"))
+    return quality.race_time_parse_failures(Replay.shared(spark, root).raw("races"))
 
 
 def namesake_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return quality.namesake_drivers(Replay(spark, root).raw("drivers"))
+    return quality.namesake_drivers(Replay.shared(spark, root).raw("drivers"))
 
 
 def lap_series_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return quality.lap_series_gaps(Replay(spark, root).raw("lap_times"))
+    return quality.lap_series_gaps(Replay.shared(spark, root).raw("lap_times"))
 
 
 # ------------------------------------------------------------ laps, stops, qualifying
 
 def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
-    return laps.fastest_lap_per_race(Replay(spark, root).processed("lap_times"))
+    return laps.fastest_lap_per_race(Replay.shared(spark, root).processed("lap_times"))
 
 
 def driver_race_lap_stats(spark: SparkSession, root: str) -> DataFrame:
-    return laps.driver_race_lap_stats(Replay(spark, root).processed("lap_times"))
+    return laps.driver_race_lap_stats(Replay.shared(spark, root).processed("lap_times"))
 
 
 def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
-    return laps.lap_position_changes(Replay(spark, root).processed("lap_times"))
+    return laps.lap_position_changes(Replay.shared(spark, root).processed("lap_times"))
 
 
 def gap_to_leader_by_lap(spark: SparkSession, root: str) -> DataFrame:
-    return laps.gap_to_leader_by_lap(Replay(spark, root).processed("lap_times"))
+    return laps.gap_to_leader_by_lap(Replay.shared(spark, root).processed("lap_times"))
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
-    return laps.pit_stop_summary(Replay(spark, root).processed("pit_stops"))
+    return laps.pit_stop_summary(Replay.shared(spark, root).processed("pit_stops"))
 
 
 def fastest_pit_stops(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return laps.fastest_pit_stops(r.processed("pit_stops"), r.processed("races"))
 
 
 def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
-    return laps.qualifying_best_times(Replay(spark, root).processed("qualifying"))
+    return laps.qualifying_best_times(Replay.shared(spark, root).processed("qualifying"))
 
 
 def qualifying_to_grid(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return laps.qualifying_to_grid(r.processed("qualifying"), r.processed("results"))
 
 
 def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return laps.stint_lengths(r.processed("pit_stops"), r.processed("lap_times"))
 
 
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return laps.circuit_lap_records(r.processed("lap_times"), r.processed("races"))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return laps.column_profile(Replay(spark, root).raw("lap_times"))
+    return laps.column_profile(Replay.shared(spark, root).raw("lap_times"))
 
 
 # ------------------------------------------------------------ seasons and careers
 
 def season_champions(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.season_champions(r.driver_standing(), r.constructor_standing())
 
 
 def race_winners(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.race_winners(r.processed("results"), r.raw("races"), r.processed("drivers"),
                                 r.processed("constructors"))
 
 
 def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.driver_career_summary(r.processed("results"), r.raw("races"))
 
 
 def constructor_career_summary(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.constructor_career_summary(r.processed("results"), r.raw("races"))
 
 
 def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.grid_to_finish_gain(r.processed("results"), r.raw("races"))
 
 
 def standings_progression(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.standings_progression(r.processed("results"), r.raw("races"))
 
 
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.win_streaks(r.processed("results"), r.raw("races"))
 
 
 def hat_tricks(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.hat_tricks(r.processed("results"), r.processed("qualifying"))
 
 
 def retirement_rate_by_season(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.retirement_rate_by_season(r.processed("results"), r.raw("races"))
 
 
 def season_calendar(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.season_calendar(r.raw("races"), r.raw("circuits"))
 
 
 def points_by_nationality(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.points_by_nationality(r.processed("results"), r.raw("races"),
                                          r.processed("drivers"))
 
 
 def driver_age_at_first_win(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.driver_age_at_first_win(r.processed("results"), r.raw("races"),
                                            r.processed("drivers"))
 
 
 def constructor_lineups(spark: SparkSession, root: str) -> DataFrame:
-    r = Replay(spark, root)
+    r = Replay.shared(spark, root)
     return seasons.constructor_lineups(r.processed("results"), r.raw("races"))
 
 
+# ------------------------------------------------------------ stored pipeline runs
+# These write tables: each run takes a fresh folder under the cluster's shared
+# checkpoint folder (see ``layout.run_root``).
+
+def process_batch(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Apply one delivery end to end to fresh tables (the first landed label by
+    default) and report the row count of every table written."""
+    pipe = Pipeline(spark, LandingTables(spark, root), Layout.under(run_root(spark, "batch")))
+    label = file_date or pipe.landed_labels()[0]
+    return pipe.process_batch(label)
+
+
+def process_all_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every landed delivery in label order to fresh tables."""
+    pipe = Pipeline(spark, LandingTables(spark, root), Layout.under(run_root(spark, "all")))
+    return pipe.process_all_batches()
+
+
+def results_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Final results table of the race-partition overwrite load."""
+    return overwrite.replay_race_partitions(Replay.shared(spark, root).raw("results"))
+
+
+def merge_driver_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Target after merging driver snapshot one (ids 1-10) then two (ids 6-15,
+    names upper-cased)."""
+    drivers = Replay.shared(spark, root).raw("drivers")
+    path = run_root(spark, "drivers-merge") + "/drivers_merge"
+    tables.ensure_table(spark, path, marts.DRIVERS_MERGE_SCHEMA)
+    marts.merge_driver_snapshot(spark, marts.driver_snapshot(drivers, 1, 10, False), path)
+    marts.merge_driver_snapshot(spark, marts.driver_snapshot(drivers, 6, 15, True), path)
+    return tables.read_table(spark, path, marts.DRIVERS_MERGE_SCHEMA)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "Window", "F", "ds", "analytics", "marts", "Replay",
-    "annotations", "calendar", "laps", "quality", "seasons"}]
+    "annotations", "calendar", "laps", "quality", "seasons", "Layout", "run_root", "tables",
+    "overwrite", "LandingTables", "Pipeline"}]
