@@ -258,3 +258,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def release(df: DataFrame) -> None:
+    """Drop a persisted intermediate once the next one replaces it."""
+    if df.is_cached:
+        df.unpersist()

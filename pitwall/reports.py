@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.layout import Layout, run_root
 from pitwall.operators import tables
-from pitwall.plans import analytics, calendar, laps, marts, overwrite, quality, seasons
+from pitwall.plans import (analytics, approx, calendar, graph, laps, marts, overwrite, quality,
+                           seasons)
 from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
@@ -321,6 +322,30 @@ def constructor_lineups(spark: SparkSession, root: str) -> DataFrame:
     return seasons.constructor_lineups(r.processed("results"), r.raw("races"))
 
 
+# ------------------------------------------------------------ sketches and graphs
+
+def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_lap_time_quantiles(Replay.shared(spark, root).processed("lap_times"))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return approx.approx_distinct_drivers_per_season(r.raw("results"), r.raw("races"))
+
+
+def approx_heavy_races(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return approx.approx_heavy_races(Replay.shared(spark, root).raw("lap_times"), k)
+
+
+def driver_beat_rank(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return graph.driver_beat_rank(r.processed("results"), r.processed("races"))
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.teammate_components(Replay.shared(spark, root).processed("results"))
+
+
 # ------------------------------------------------------------ stored pipeline runs
 # These write tables: each run takes a fresh folder under the cluster's shared
 # checkpoint folder (see ``layout.run_root``).
@@ -358,4 +383,4 @@ def merge_driver_snapshots(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "Window", "F", "ds", "analytics", "marts", "Replay",
     "annotations", "calendar", "laps", "quality", "seasons", "Layout", "run_root", "tables",
-    "overwrite", "LandingTables", "Pipeline"}]
+    "overwrite", "LandingTables", "Pipeline", "approx", "graph"}]
