@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.operators import tables
 from pitwall.plans import ingest, marts
+from pitwall.layout import Layout
+from pitwall.sources.files import read_all_deliveries, read_delivery
 from pitwall.sources.landing import read_landing
 
 
 class Replay:
-    """Final tables of the pipeline over the deliveries found under ``root``."""
+    """Final tables of the pipeline over the deliveries found under ``root``
+    (landing tables), or over the dated raw folders of ``raw`` when given."""
 
-    def __init__(self, spark: SparkSession, root: str, data_source: str = "", now=None):
+    def __init__(self, spark: SparkSession, root: str | None = None, data_source: str = "",
+                 now=None, raw: Layout | None = None):
         self.spark = spark
         self.root = root
+        self.raw_layout = raw
         self.data_source = data_source
         self.now = now
         self._kept: dict[str, DataFrame] = {}
@@ -42,6 +47,14 @@ class Replay:
             cls._shared[key] = cls(spark, root, data_source)
         return cls._shared[key]
 
+    @classmethod
+    def shared_raw(cls, spark: SparkSession, layout: Layout, data_source: str = "") -> "Replay":
+        """As ``shared``, over raw delivery folders."""
+        key = (id(spark), spark.sparkContext.applicationId, layout, data_source)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, None, data_source, raw=layout)
+        return cls._shared[key]
+
     def _keep(self, key: str, build) -> DataFrame:
         """Build a table that later plans reuse once (see ``tables.materialize``)."""
         if key not in self._kept:
@@ -49,12 +62,21 @@ class Replay:
         return self._kept[key]
 
     def raw(self, name: str) -> DataFrame:
-        return read_landing(self.spark, self.root, name)
+        """Every delivery of a fact (rows labelled ``file_date``), or the latest
+        snapshot of a dimension, under the declared schema."""
+        if self.raw_layout is None:
+            return read_landing(self.spark, self.root, name)
+        dataset = ds.BY_NAME[name]
+        if dataset.is_fact:
+            return read_all_deliveries(self.spark, self.raw_layout, dataset)
+        return read_delivery(self.spark, self.raw_layout, dataset, self.last_label).drop(
+            "file_date")
 
     @cached_property
     def last_label(self) -> str | None:
         """Latest delivery label carried by any fact row (one aggregated value)."""
-        parts = [self.raw(d.name).agg(F.max("file_date").alias("m")) for d in ds.FACTS]
+        parts = [self.raw(d.name).select("file_date").agg(F.max("file_date").alias("m"))
+                 for d in ds.FACTS]
         u = parts[0]
         for p in parts[1:]:
             u = u.unionByName(p)

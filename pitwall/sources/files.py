@@ -84,3 +84,31 @@ def read_all_deliveries(spark: SparkSession, layout: Layout, dataset: Dataset) -
 def schema_report(df: DataFrame) -> list[tuple[int, str, str]]:
     """(ordinal, column name, type name) of a DataFrame's top-level columns."""
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+
+
+def schema_frame(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The schema report as a small DataFrame: one row per top-level column."""
+    return spark.createDataFrame(schema_report(df),
+                                 "ordinal int, column_name string, data_type string")
+
+
+def untyped_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header read without a schema: every column is text."""
+    return read_csv(spark, path, schema=None, header=True)
+
+
+def inferred_csv_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Types the CSV reader infers for a file with a header (an extra pass)."""
+    return schema_frame(spark, read_csv(spark, path, header=True, infer=True))
+
+
+def inferred_json_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Types the JSON reader infers for a JSON-lines file (an extra pass)."""
+    return schema_frame(spark, read_json(spark, path))
+
+
+def glob_csv(spark: SparkSession, folder: str, schema: T.StructType,
+             pattern: str = "lap_times_split*.csv") -> DataFrame:
+    """Headerless CSV files of a folder whose names match ``pattern``, as one
+    table under the declared schema; other files are ignored."""
+    return read_csv(spark, folder, schema=schema, header=False, path_glob=pattern)
