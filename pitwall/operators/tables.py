@@ -115,7 +115,8 @@ def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 
 def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], schema: T.StructType | None = None,
-           unique_source: bool = True, spread_by: Sequence[str] = ()) -> None:
+           unique_source: bool = True, spread_by: Sequence[str] = (),
+           remove: DataFrame | None = None) -> None:
     """Whole-row upsert (W7).
 
     A stored row whose key equals a source key (``=`` semantics, so a NULL key
@@ -123,7 +124,9 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     source rows are inserted; nothing is deleted. Only the partitions holding
     source rows are read and rewritten. ``unique_source`` rejects several
     source rows for one non-NULL key and leaves the table unchanged; without it
-    all source rows of a key replace all stored rows of that key.
+    all source rows of a key replace all stored rows of that key. ``remove``
+    lists stored rows (matched on every column, NULL equal to NULL) to drop as
+    well, for rows the source supersedes under another key.
     """
     schema = schema or source.schema
     source = conform(source, schema)
@@ -137,6 +140,13 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         target = in_touched_partitions(target, source, partition_by)
     source_keys = source.where(~has_null(keys)).select(*keys).distinct()
     kept = target.join(source_keys, list(keys), "left_anti")
+    if remove is not None:
+        gone = conform(remove, schema).alias("r")
+        cond = None
+        for c in schema.fieldNames():
+            e = kept[c].eqNullSafe(gone[c])
+            cond = e if cond is None else cond & e
+        kept = kept.join(gone, cond, "left_anti")
     combined = conform(kept, schema).unionByName(source)
     if partition_by:
         replace_partitions(combined, path, partition_by, spread_by)
