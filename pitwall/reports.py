@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.layout import Layout, run_root
 from pitwall.operators import tables
-from pitwall.plans import (analytics, approx, calendar, graph, laps, marts, overwrite, quality,
-                           seasons)
+from pitwall.plans import (analytics, approx, calendar, graph, laps, marts, models, overwrite,
+                           quality, ratings, seasons)
 from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
@@ -346,6 +346,36 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.teammate_components(Replay.shared(spark, root).processed("results"))
 
 
+# ------------------------------------------------------------ ratings and models
+
+def driver_elo_rating(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return ratings.driver_elo_rating(r.processed("results"), r.raw("races"))
+
+
+def top_ten_finish_model(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return models.top_ten_finish_model(r.processed("results"), r.processed("races"),
+                                       r.processed("qualifying"))
+
+
+def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return models.retirement_risk_model(r.processed("results"), r.processed("races"))
+
+
+def lap_time_model(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return models.lap_time_model(r.processed("lap_times"), r.processed("qualifying"),
+                                 r.processed("races"))
+
+
+def driver_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return models.driver_style_clusters(r.processed("results"), r.processed("lap_times"),
+                                        r.processed("pit_stops"))
+
+
 # ------------------------------------------------------------ stored pipeline runs
 # These write tables: each run takes a fresh folder under the cluster's shared
 # checkpoint folder (see ``layout.run_root``).
@@ -383,4 +413,4 @@ def merge_driver_snapshots(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "Window", "F", "ds", "analytics", "marts", "Replay",
     "annotations", "calendar", "laps", "quality", "seasons", "Layout", "run_root", "tables",
-    "overwrite", "LandingTables", "Pipeline", "approx", "graph"}]
+    "overwrite", "LandingTables", "Pipeline", "approx", "graph", "models", "ratings"}]
