@@ -129,6 +129,15 @@ def replay_fact(raw_all: DataFrame, dataset: ds.Dataset, data_source: str = "",
     delivery holding it (a delivery may hold a key twice, for results whose
     repeat key differs from the merge key: both rows are inserted); NULL keys
     never match, so every such row stays."""
+    if dataset.name != "results":
+        # The repeat key is the merge key: the latest delivery's first row per
+        # key is one grouped minimum, with the label inverted digit by digit so
+        # that later labels sort first (labels are fixed-width yyyy-MM-dd).
+        later_first = F.translate(F.col("file_date"), "0123456789", "9876543210")
+        picked = first_per_key_keep_null(raw_all.withColumn("__later_first", later_first),
+                                         list(dataset.dedupe_keys),
+                                         ["__later_first", *dataset.dedupe_order])
+        return to_processed(picked.drop("__later_first"), dataset, data_source, None, now)
     versions = to_processed(collapse_delivery(raw_all, dataset), dataset, data_source, None, now)
     return latest_rows_per_key(versions, dataset.keys, "file_date")
 
