@@ -57,13 +57,13 @@ def _writer(df: DataFrame, partition_by: Sequence[str], mode: str):
 
 
 def _spread_for_write(df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str]):
-    """Cluster rows by partition value so each partition gets few files, with a
-    second hash (``spread_by``) so one hot partition is still written by
-    several tasks instead of one."""
+    """Cluster rows by partition value so each partition gets few files. The
+    rebalance hint lets adaptive execution split a hot partition over several
+    tasks and merge small ones, so a bucket holding a huge race is not written
+    by one task. ``spread_by`` is kept for callers; the split is automatic."""
     if not partition_by:
         return df
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(8)) if spread_by else F.lit(0)
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.hint("rebalance", *partition_by)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -93,10 +93,35 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
         _writer(spark.createDataFrame([], schema), partition_by, "overwrite").parquet(path)
 
 
+# Partition values of one write are listed and pushed into the scan as a
+# filter (static pruning) up to this many; beyond it a semi join lets Spark
+# prune at run time instead.
+MAX_LISTED_PARTITIONS = 10000
+
+
+def touched_values(source: DataFrame, partition_by: Sequence[str]) -> list | None:
+    """Distinct partition values of ``source`` when there are at most
+    ``MAX_LISTED_PARTITIONS`` of them (bounded by the bucket count or the
+    season span), else None."""
+    rows = source.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    return None if len(rows) > MAX_LISTED_PARTITIONS else [tuple(r) for r in rows]
+
+
 def in_touched_partitions(target: DataFrame, source: DataFrame,
-                          partition_by: Sequence[str]) -> DataFrame:
-    """Target rows in the partitions the source touches. A NULL partition value
-    is matched null-safely so NULL-key rows already stored survive."""
+                          partition_by: Sequence[str], values: list | None = None) -> DataFrame:
+    """Target rows in the partitions the source touches. Listed values become a
+    partition filter on the scan; otherwise a null-safe semi join. A NULL
+    partition value is matched too, so NULL-key rows already stored survive."""
+    if values is None:
+        values = touched_values(source, partition_by)
+    if values is not None:
+        cond = F.lit(False)
+        for v in values:
+            term = F.lit(True)
+            for c, x in zip(partition_by, v):
+                term = term & (F.col(c).isNull() if x is None else F.col(c) == F.lit(x))
+            cond = cond | term
+        return target.where(cond)
     parts = source.select(*partition_by).distinct()
     cond = None
     for c in partition_by:
@@ -116,7 +141,7 @@ def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], schema: T.StructType | None = None,
            unique_source: bool = True, spread_by: Sequence[str] = (),
-           remove: DataFrame | None = None) -> None:
+           remove: DataFrame | None = None, source_is_materialized: bool = False) -> None:
     """Whole-row upsert (W7).
 
     A stored row whose key equals a source key (``=`` semantics, so a NULL key
@@ -130,6 +155,8 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     """
     schema = schema or source.schema
     source = conform(source, schema)
+    if not source_is_materialized:
+        source = materialize(source)
     if unique_source:
         check_unique_keys(source, keys)
     if not table_exists(spark, path):
@@ -137,7 +164,10 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         return
     target = read_table(spark, path, schema)
     if partition_by:
-        target = in_touched_partitions(target, source, partition_by)
+        values = touched_values(source, partition_by)
+        if values == []:
+            return
+        target = in_touched_partitions(target, source, partition_by, values)
     source_keys = source.where(~has_null(keys)).select(*keys).distinct()
     kept = target.join(source_keys, list(keys), "left_anti")
     if remove is not None:
@@ -152,6 +182,8 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         replace_partitions(combined, path, partition_by, spread_by)
     else:
         _replace_unpartitioned(spark, combined, path)
+    if not source_is_materialized:
+        release(source)
 
 
 def _replace_unpartitioned(spark: SparkSession, df: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ def beat_memberships(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def driver_beat_rank(results: DataFrame, races: DataFrame, max_iter: int = 150,
-                     tol: float = 1e-11) -> DataFrame:
+                     tol: float = 1e-10) -> DataFrame:
     """PageRank-style score: in each race every driver gives weight 1 to each
     driver at the next smaller position (the car that beat it directly);
     weights add over races; drivers giving no weight spread their score evenly.

@@ -164,17 +164,19 @@ def ingest_dimension(spark: SparkSession, layout: Layout, dataset: ds.Dataset, f
 
 
 def upsert_fact_delivery(spark: SparkSession, layout: Layout, dataset: ds.Dataset,
-                         delivery: DataFrame, data_source: str = "", now=None) -> None:
+                         delivery: DataFrame, data_source: str = "", now=None) -> DataFrame:
     """Upsert one delivery's rows (raw columns plus ``file_date``) into the
-    processed fact table, rewriting only the race buckets it touches."""
+    processed fact table, rewriting only the race buckets it touches. Returns
+    the rows written, in processed columns, for the jobs that follow."""
     collapsed = collapse_delivery(delivery, dataset)
-    out = (to_processed(collapsed, dataset, data_source, None, now)
-           .withColumn(BUCKET, race_bucket("race_id", layout.race_buckets)))
+    out = tables.materialize(to_processed(collapsed, dataset, data_source, None, now)
+                             .withColumn(BUCKET, race_bucket("race_id", layout.race_buckets)))
     # All source rows of a key replace all stored rows of it: a results delivery
     # can carry one (result, race) key for two drivers, and both are kept.
     tables.upsert(spark, out, layout.processed_table(dataset.name), dataset.keys, [BUCKET],
                   schema=stored_schema(dataset.name), unique_source=False,
-                  spread_by=list(dataset.keys))
+                  spread_by=list(dataset.keys), source_is_materialized=True)
+    return out.drop(BUCKET)
 
 
 def ingest_fact(spark: SparkSession, layout: Layout, dataset: ds.Dataset, file_date: str,

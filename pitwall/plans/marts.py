@@ -24,7 +24,7 @@ from pitwall.layout import Layout
 from pitwall.operators import tables
 from pitwall.operators.dedupe import has_null, latest_rows_per_key
 from pitwall.operators.ranking import rank_within
-from pitwall.plans.ingest import BUCKET, race_bucket, read_processed
+from pitwall.plans.ingest import read_processed
 
 RACE_RESULT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
     ("race_id", T.LongType()), ("race_year", T.IntegerType()), ("race_name", T.StringType()),
@@ -121,37 +121,57 @@ def _batch(df: DataFrame, file_date: str) -> DataFrame:
     return df.where(F.col("file_date") == F.lit(file_date))
 
 
-def race_results_job(spark: SparkSession, layout: Layout, file_date: str, now=None) -> None:
-    """T1 for one delivery: upsert its enriched results on (race_id, driver_name)."""
-    res = _batch(read_processed(spark, layout, "results"), file_date)
-    rows = enrich_results(res, read_processed(spark, layout, "races"),
-                          read_processed(spark, layout, "circuits"),
-                          read_processed(spark, layout, "drivers"),
-                          read_processed(spark, layout, "constructors"), now)
-    rows = rows.withColumn(BUCKET, race_bucket("race_id", layout.race_buckets))
-    schema = T.StructType(RACE_RESULT_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
+def _delivery_results(spark: SparkSession, layout: Layout, file_date: str,
+                      results_batch: DataFrame | None) -> DataFrame:
+    """The processed results this delivery wrote: handed over by the ingestion
+    when it ran in the same batch, else filtered from the processed table."""
+    if results_batch is not None:
+        return results_batch
+    return _batch(read_processed(spark, layout, "results"), file_date)
+
+
+def race_results_job(spark: SparkSession, layout: Layout, file_date: str, now=None,
+                     results_batch: DataFrame | None = None) -> DataFrame:
+    """T1 for one delivery: upsert its enriched results on (race_id, driver_name).
+
+    race_result is partitioned by season (a function of the race, so of the
+    key): the upsert rewrites only the delivery's seasons, and the standings
+    read just those seasons back. Returns the upserted rows."""
+    res = _delivery_results(spark, layout, file_date, results_batch)
+    rows = tables.materialize(enrich_results(
+        res, read_processed(spark, layout, "races"), read_processed(spark, layout, "circuits"),
+        read_processed(spark, layout, "drivers"), read_processed(spark, layout, "constructors"),
+        now))
     tables.upsert(spark, rows, layout.presentation_table("race_result"),
-                  ["race_id", "driver_name"], [BUCKET], schema=schema, unique_source=False)
+                  ["race_id", "driver_name"], ["race_year"], schema=RACE_RESULT_SCHEMA,
+                  unique_source=False, source_is_materialized=True)
+    return rows
 
 
 def read_race_result(spark: SparkSession, layout: Layout) -> DataFrame:
-    schema = T.StructType(RACE_RESULT_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return (tables.read_table(spark, layout.presentation_table("race_result"), schema)
-            .select(*RACE_RESULT_SCHEMA.fieldNames()))
+    return (tables.read_table(spark, layout.presentation_table("race_result"),
+                              RACE_RESULT_SCHEMA).select(*RACE_RESULT_SCHEMA.fieldNames()))
 
 
 def touched_seasons_of(race_result: DataFrame, file_date: str) -> DataFrame:
-    """Seasons holding rows of this delivery: kept as a DataFrame for a semi
-    join, never collected."""
+    """Seasons holding rows of this delivery, as a DataFrame."""
     return _batch(race_result, file_date).select("race_year").distinct()
 
 
-def standings_job(spark: SparkSession, layout: Layout, file_date: str, kind: str) -> None:
+def standings_job(spark: SparkSession, layout: Layout, file_date: str, kind: str,
+                  delivered: DataFrame | None = None) -> None:
     """T2 (``kind='driver'``) or T3 (``'team'``) for one delivery: recompute only
-    the touched seasons from all their race_result rows and upsert by season."""
+    the touched seasons from all their race_result rows and upsert by season.
+
+    The touched seasons (at most the season span) are listed and pushed into
+    the race_result scan as a partition filter."""
     rr = read_race_result(spark, layout)
-    touched = touched_seasons_of(rr, file_date)
-    season_rows = rr.join(touched, "race_year", "left_semi")
+    source = delivered if delivered is not None else _batch(rr, file_date)
+    seasons = tables.touched_values(source, ["race_year"])
+    if seasons == []:
+        return
+    season_rows = tables.in_touched_partitions(rr, source, ["race_year"], seasons)
+    season_rows = season_rows.where(F.col("race_year").isNotNull())
     if kind == "driver":
         out, keys, table = standings(season_rows, DRIVER_GROUP, "driver_name"), DRIVER_KEYS, \
             "driver_standing"
@@ -170,25 +190,23 @@ def read_standings(spark: SparkSession, layout: Layout, kind: str) -> DataFrame:
 
 
 def calculated_results_job(spark: SparkSession, layout: Layout, file_date: str,
-                           now=None) -> None:
+                           now=None, results_batch: DataFrame | None = None) -> None:
     """T4 for one delivery: merge its top-ten finishes on (driver_id, race_id),
-    updating only position, points, calculated_points and the update stamp."""
-    res = _batch(read_processed(spark, layout, "results"), file_date)
+    updating only position, points, calculated_points and the update stamp.
+    Partitioned by season, a function of the race."""
+    res = _delivery_results(spark, layout, file_date, results_batch)
     src = calculated_rows(res, read_processed(spark, layout, "races"),
                           read_processed(spark, layout, "drivers"),
                           read_processed(spark, layout, "constructors")).drop("file_date")
-    src = src.withColumn(BUCKET, race_bucket("race_id", layout.race_buckets))
-    schema = T.StructType(CALCULATED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
     tables.merge(spark, src, layout.presentation_table("calculated_race_results"),
                  ["driver_id", "race_id"], ["position", "points", "calculated_points"],
-                 schema, partition_by=[BUCKET], created_column="created_date",
+                 CALCULATED_SCHEMA, partition_by=["race_year"], created_column="created_date",
                  updated_column="updated_date", now=now)
 
 
 def read_calculated(spark: SparkSession, layout: Layout) -> DataFrame:
-    schema = T.StructType(CALCULATED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
     return (tables.read_table(spark, layout.presentation_table("calculated_race_results"),
-                              schema).select(*CALCULATED_SCHEMA.fieldNames()))
+                              CALCULATED_SCHEMA).select(*CALCULATED_SCHEMA.fieldNames()))
 
 
 # ---------------------------------------------------------------- one-pass replays
