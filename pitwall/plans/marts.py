@@ -396,7 +396,7 @@ def _standings_sql(name: str, group: str, key: str, extra_cols: str) -> str:
 final_groups AS (
   SELECT {group}, sum(CAST(points AS DOUBLE)) AS total_points,
          count(CASE WHEN position = 1 THEN 1 END) AS wins
-  FROM race_result GROUP BY ALL
+  FROM race_result WHERE race_year IS NOT NULL GROUP BY ALL
 ),
 final_ranked AS (
   SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC)

@@ -28,6 +28,8 @@ STAMPS = ("created_date", "updated_date", "ingestion_date")
     ("team_trend", analytics.TEAM_TREND_SQL),
     ("season_table", analytics.SEASON_TABLE_SQL),
 ])
-def test_report_matches_reference_sql(spark, sf01, name, sql):
-    df = getattr(reports, name)(spark, sf01)
-    assert_matches(df, sf01, sql, ignore=STAMPS)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_reference_sql(spark, data_dir, folder, name, sql):
+    root = f"{data_dir}/{folder}"
+    df = getattr(reports, name)(spark, root)
+    assert_matches(df, root, sql, ignore=STAMPS)
