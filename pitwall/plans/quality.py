@@ -155,11 +155,18 @@ def due_labels(spark: SparkSession, races: DataFrame, landed: DataFrame,
                first: str = calendar.FIRST_LABEL, last: str = calendar.LAST_LABEL) -> DataFrame:
     """Per race the first landed label at or after its weekly window label;
     races before the calendar are due at its first label. The week-to-due map
-    has one row per calendar week, so it is broadcast."""
-    weeks = calendar.expected_labels(spark, first, last)
-    week_due = (weeks.join(F.broadcast(landed.select(F.col("file_date").alias("landed"))),
-                           F.col("landed") >= F.col("file_date"), "inner")
-                .groupBy("file_date").agg(F.min("landed").alias("due")))
+    has one row per calendar week, so it is broadcast; it comes from one
+    ordered pass over the calendar and landed labels together (a week sorts
+    before a landing of the same label, and takes the first landing from there
+    on)."""
+    weeks = calendar.expected_labels(spark, first, last).select(
+        "file_date", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("landed"))
+    landings = landed.select("file_date", F.lit(1).alias("kind"),
+                             F.col("file_date").alias("landed"))
+    ahead = (Window.orderBy("file_date", "kind")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    week_due = (weeks.unionByName(landings).withColumn("due", F.min("landed").over(ahead))
+                .where(F.col("kind") == 0).select("file_date", "due"))
     assigned = calendar.weekly_batch_assignment(races).select("race_id", "batch_label")
     mapped = assigned.join(F.broadcast(week_due), F.col("batch_label") == F.col("file_date"),
                            "left")
