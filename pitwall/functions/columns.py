@@ -84,3 +84,11 @@ def with_lineage(df, data_source: str, file_date: str | None):
 def audit_time(now=None) -> Column:
     """Load-time stamp; a fixed ``now`` makes reruns repeatable in checks."""
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+
+
+def in_ranges(column: str | Column, ranges) -> Column:
+    """True when the value lies in any of the inclusive ``(low, high)`` ranges."""
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | _c(column).between(lo, hi)
+    return cond

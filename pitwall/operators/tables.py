@@ -258,11 +258,19 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequen
 def _sql_literal(v) -> str:
     if v is None:
         return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
     if isinstance(v, (int, float)):
         return repr(v)
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def move_last(df: DataFrame, column: str) -> DataFrame:
+    """Put one column last (P6), the order a positional insert into a table
+    partitioned by that column expects."""
+    return df.select(*[c for c in df.columns if c != column], column)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under a session-scoped name (W11)."""
     df.createOrReplaceTempView(name)

@@ -335,6 +335,17 @@ def driver_snapshot(drivers_raw: DataFrame, lo: int, hi: int, upper: bool) -> Da
             .select("driverId", "dob", fn.alias("forename"), sn.alias("surname")))
 
 
+def driver_snapshot_ranges(drivers_raw: DataFrame, ranges, upper: bool) -> DataFrame:
+    """A snapshot of the drivers whose ids fall in any of ``ranges`` (for
+    example ids 1-5 and 16-20), names optionally upper-cased."""
+    from pitwall.functions.columns import in_ranges
+    fn, sn = F.col("name.forename"), F.col("name.surname")
+    if upper:
+        fn, sn = F.upper(fn), F.upper(sn)
+    return (drivers_raw.where(in_ranges("driverId", ranges))
+            .select("driverId", "dob", fn.alias("forename"), sn.alias("surname")))
+
+
 def merge_driver_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, now=None) -> None:
     """Merge one snapshot on driverId (T5): a match updates dob, names and the
     update date; a new id is inserted with the creation date."""

@@ -62,3 +62,22 @@ SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
        fastestLapSpeed AS fastest_lap_speed, '' AS data_source, file_date
 FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId) AS latest FROM results)
 WHERE file_date = latest"""
+
+
+def drop_and_append(spark: SparkSession, table: str, delivery: DataFrame,
+                    data_source: str = "", now=None) -> None:
+    """The same load on a catalog table partitioned by ``race_id`` itself: drop
+    the partitions of the races the delivery holds in one statement, then
+    append the delivery (W5 then W4). The partition values listed are those
+    of one delivery, a bounded set. A managed table is used so that dropping a
+    partition also removes its files. One directory per race suits a catalog
+    of modest size; ``overwrite_race_partitions`` is the layout for millions
+    of races."""
+    rows = ingest.to_processed(delivery, ds.RESULTS, data_source, None, now)
+    if not spark.catalog.tableExists(table):
+        rows.write.partitionBy("race_id").format("parquet").saveAsTable(table)
+        return
+    races = [r[0] for r in rows.select("race_id").distinct().collect()]
+    tables.drop_partitions(spark, table, "race_id", races)
+    columns = [c for c in spark.table(table).columns]
+    rows.select(*columns).write.insertInto(table)

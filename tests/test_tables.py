@@ -104,3 +104,33 @@ def test_race_partition_overwrite_matches_replay(spark, sf001, scratch):
 def test_race_partition_overwrite_sql(spark, sf01):
     assert_matches(reports.results_partition_overwrite(spark, sf01).drop("ingestion_date"),
                    sf01, overwrite.RESULTS_PARTITION_OVERWRITE_SQL)
+
+
+def test_drop_and_append_matches_partition_overwrite(spark, sf001, scratch):
+    from pitwall.operators.tables import reset_layer
+    db = "pitwall_w5_test"
+    reset_layer(spark, db, os.path.join(tempfile.mkdtemp(dir=scratch), "db"))
+    raw = Replay(spark, sf001).raw("results")
+    labels = sorted(r.file_date for r in raw.select("file_date").distinct().collect())
+    for label in labels:
+        overwrite.drop_and_append(spark, f"{db}.results", raw.where(F.col("file_date") == label))
+    got = spark.table(f"{db}.results").drop("ingestion_date")
+    want = overwrite.replay_race_partitions(raw).drop("ingestion_date")
+    cols = sorted(want.columns)
+    assert rows_of(got.select(*cols).toPandas(), cols) == rows_of(want.select(*cols).toPandas(),
+                                                                  cols)
+
+
+def test_views_and_column_order(spark):
+    df = spark.createDataFrame([(1, 0, "a")], "k bigint, p int, v string")
+    assert tables.move_last(df, "p").columns == ["k", "v", "p"]
+    tables.register_view(df, "pitwall_view_test")
+    assert spark.sql("SELECT count(*) FROM pitwall_view_test").first()[0] == 1
+
+
+def test_in_ranges_and_third_snapshot(spark, sf01):
+    from pitwall.plans import marts
+    drivers = Replay(spark, sf01).raw("drivers")
+    ids = sorted(r.driverId for r in
+                 marts.driver_snapshot_ranges(drivers, [(1, 5), (16, 20)], True).collect())
+    assert ids == [1, 2, 3, 4, 5, 16, 17, 18, 19, 20]
