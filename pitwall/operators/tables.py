@@ -314,3 +314,18 @@ def release(df: DataFrame) -> None:
     """Drop a persisted intermediate once the next one replaces it."""
     if df.is_cached:
         df.unpersist()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store the state of one round of an iterative job and continue from the
+    stored copy: a checkpoint in the cluster's checkpoint folder, or else a
+    Parquet table in a fresh run folder. Each round then starts from a leaf,
+    so plans do not grow with the rounds and a lost executor recomputes at
+    most one round."""
+    from pitwall.layout import checkpoint_root, run_root
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        return df.checkpoint(eager=True)
+    path = run_root(spark, "state")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,8 +4,8 @@ Both are iterative Spark jobs over a membership table (which driver sat in
 which group of a race) instead of an explicit pairwise edge list: a message
 is aggregated per group and handed to the group's members, so a race with a
 huge field or a team with many cars never turns into all pairs of drivers.
-Each iteration's small state (one row per driver) is materialized, which
-keeps the plans shallow and the lineage short.
+Each iteration's small state (one row per driver) is stored (checkpoint),
+which keeps the plans shallow and the lineage one round long.
 """
 
 from __future__ import annotations
@@ -32,12 +32,18 @@ def beat_memberships(results: DataFrame, races: DataFrame) -> DataFrame:
     return r.join(pos, ["race_id", "position"])
 
 
-def driver_beat_rank(results: DataFrame, races: DataFrame, max_iter: int = 150,
-                     tol: float = 1e-10) -> DataFrame:
+def driver_beat_rank(results: DataFrame, races: DataFrame, max_rounds: int = 40,
+                     steps_per_round: int = 10, tol: float = 1e-12) -> DataFrame:
     """PageRank-style score: in each race every driver gives weight 1 to each
     driver at the next smaller position (the car that beat it directly);
     weights add over races; drivers giving no weight spread their score evenly.
-    Power iteration until the L1 change is below ``tol``."""
+
+    Because that even spread matches the uniform teleport, the scores are the
+    normalized solution of y = (1 - d) / N + d * P0' y, where P0 leaves the
+    weightless drivers out. That iteration needs no global scalar per step, so
+    ``steps_per_round`` steps run as one plan, each reading the previous step
+    once; the state is stored after every round and the round's L1 change
+    decides convergence. Scores are divided by their sum at the end."""
     m = tables.materialize(beat_memberships(results, races))
     sizes = m.groupBy("race_id", "position").agg(F.count(F.lit(1)).alias("n_at"))
     out_w = (m.join(sizes.withColumnRenamed("position", "ahead_pos"), ["race_id", "ahead_pos"],
@@ -45,31 +51,35 @@ def driver_beat_rank(results: DataFrame, races: DataFrame, max_iter: int = 150,
              .groupBy("driver_id").agg(F.sum(F.coalesce("n_at", F.lit(0))).alias("w")))
     nodes = tables.materialize(out_w)
     n = nodes.count()
-    score = tables.materialize(nodes.select("driver_id", "w", F.lit(1.0 / n).alias("s")))
-    dangling = score.agg(F.sum(F.when(F.col("w") == 0, F.col("s")))).first()[0] or 0.0
-    for _ in range(max_iter):
-        share = score.where(F.col("w") > 0).select("driver_id", (F.col("s") / F.col("w"))
-                                                    .alias("c"))
+    teleport = F.lit((1 - DAMPING) / n)
+    y = tables.cut_lineage(nodes.select("driver_id", F.lit(1.0 / n).alias("y")))
+
+    def step(state: DataFrame) -> DataFrame:
+        share = (state.join(nodes.where(F.col("w") > 0), "driver_id")
+                 .select("driver_id", (F.col("y") / F.col("w")).alias("c")))
         group_msg = (m.join(share, "driver_id").groupBy("race_id", "position")
                      .agg(F.sum("c").alias("msg")))
         inbound = (m.join(group_msg.withColumnRenamed("position", "behind_pos"),
                           ["race_id", "behind_pos"])
                    .groupBy("driver_id").agg(F.sum("msg").alias("inb")))
-        base = (1 - DAMPING) / n + DAMPING * dangling / n
-        new = tables.materialize(
-            score.select("driver_id", "w", F.col("s").alias("old"))
-            .join(inbound, "driver_id", "left")
-            .select("driver_id", "w", "old",
-                    (F.lit(base) + F.lit(DAMPING) * F.coalesce("inb", F.lit(0.0))).alias("s")))
-        # One scalar action per iteration: the change and the next dangling mass.
-        stats = new.agg(F.sum(F.abs(F.col("s") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(F.col("w") == 0, F.col("s"))).alias("d")).first()
-        tables.release(score)
-        score, dangling = new.drop("old"), stats["d"] or 0.0
-        if stats["delta"] < tol:
+        return (nodes.select("driver_id").join(inbound, "driver_id", "left")
+                .select("driver_id",
+                        (teleport + F.lit(DAMPING) * F.coalesce("inb", F.lit(0.0))).alias("y")))
+
+    for _ in range(max_rounds):
+        nxt = y
+        for _ in range(steps_per_round):
+            nxt = step(nxt)
+        nxt = tables.cut_lineage(nxt)
+        delta = (nxt.join(y.withColumnRenamed("y", "old"), "driver_id")
+                 .agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0])
+        y = nxt
+        if delta < tol:
             break
-    rank = F.rank().over(Window.orderBy(F.desc("s")))
-    return score.select("driver_id", F.col("s").alias("score"), rank.alias("score_rank"))
+    total = y.agg(F.sum("y")).first()[0]
+    rank = F.rank().over(Window.orderBy(F.desc("score")))
+    return (y.select("driver_id", (F.col("y") / F.lit(total)).alias("score"))
+            .withColumn("score_rank", rank))
 
 
 def teammate_components(results: DataFrame, max_iter: int = 100) -> DataFrame:
@@ -82,19 +92,18 @@ def teammate_components(results: DataFrame, max_iter: int = 100) -> DataFrame:
     m = tables.materialize(
         results.where(~has_null(["race_id", "driver_id", "constructor_id"]))
         .select("race_id", "constructor_id", "driver_id").distinct())
-    label = tables.materialize(m.select("driver_id").distinct()
+    label = tables.cut_lineage(m.select("driver_id").distinct()
                                .withColumn("label", F.col("driver_id")))
     for _ in range(max_iter):
         group_label = (m.join(label, "driver_id").groupBy("race_id", "constructor_id")
                        .agg(F.min("label").alias("g")))
         best = (m.join(group_label, ["race_id", "constructor_id"]).groupBy("driver_id")
                 .agg(F.min("g").alias("g")))
-        new = tables.materialize(
+        new = tables.cut_lineage(
             label.join(best, "driver_id", "left")
             .select("driver_id", F.col("label").alias("old"),
                     F.least("label", F.coalesce("g", F.col("label"))).alias("label")))
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        tables.release(label)
         label = new.drop("old")
         if changed == 0:
             break

@@ -70,10 +70,8 @@ def rating_history(results: DataFrame, races_raw: DataFrame, passes: int = PASSE
         rows = (scores.join(pre, ["race_id", "driver_id"]).join(fields, "race_id")
                 .withColumn("field", (F.col("total") - F.col("pre")) / (F.col("m") - 1))
                 .select("driver_id", "race_id", "race_date", "field", "score"))
-        new = tables.materialize(rows.groupBy("driver_id").applyInPandas(_walk, _PASS_SCHEMA))
-        if history is not None:
-            tables.release(history)
-        history = new
+        history = tables.cut_lineage(
+            rows.groupBy("driver_id").applyInPandas(_walk, _PASS_SCHEMA))
         pre = history.select("race_id", "driver_id", "pre")
     return history
 
