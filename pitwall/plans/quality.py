@@ -31,23 +31,30 @@ FACT_KEYS = {
 def delivery_validation(facts: dict[str, DataFrame]) -> DataFrame:
     """Per fact table and delivery: rows, rows with a NULL key part, exact
     repeats (rows minus distinct rows, NULL equal to NULL) and extra rows
-    repeating a complete key."""
+    repeating a complete key.
+
+    Two aggregations on shrinking data per table: distinct rows with their
+    multiplicity (combined map-side, so floods of copies shrink early), then
+    distinct keys from those, then one row per delivery."""
     out = None
     for name, df in facts.items():
         keys = FACT_KEYS[name]
-        base = df.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(has_null(keys), True)).alias("null_key_rows"),
-            F.count(F.when(~has_null(keys), True)).alias("complete_rows"))
-        distinct_rows = df.distinct().groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("distinct_rows"))
-        distinct_keys = (df.where(~has_null(keys)).select("file_date", *keys).distinct()
-                         .groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_keys")))
-        t = (base.join(distinct_rows, "file_date", "left").join(distinct_keys, "file_date", "left")
-             .select(F.lit(name).alias("table_name"), "file_date", "rows", "null_key_rows",
-                     (F.col("rows") - F.col("distinct_rows")).alias("repeat_rows"),
-                     (F.col("complete_rows") - F.coalesce(F.col("distinct_keys"), F.lit(0)))
-                     .alias("key_repeat_rows")))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = rows.groupBy("file_date", *keys).agg(
+            F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        complete = ~has_null(keys)
+        t = per_key.groupBy("file_date").agg(
+            F.sum("copies").alias("rows"),
+            F.sum(F.when(~complete, F.col("copies")).otherwise(0)).alias("null_key_rows"),
+            F.sum("variants").alias("distinct_rows"),
+            F.sum(F.when(complete, F.col("copies")).otherwise(0)).alias("complete_rows"),
+            F.count(F.when(complete, True)).alias("distinct_keys"))
+        t = t.select(F.lit(name).alias("table_name"), "file_date",
+                     F.col("rows").cast("bigint").alias("rows"),
+                     F.col("null_key_rows").cast("bigint").alias("null_key_rows"),
+                     (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeat_rows"),
+                     (F.col("complete_rows") - F.col("distinct_keys")).cast("bigint")
+                     .alias("key_repeat_rows"))
         out = t if out is None else out.unionByName(t)
     return out
 
