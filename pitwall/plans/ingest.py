@@ -10,9 +10,11 @@ Two ways to run a fact load give the same table:
 * ``ingest_fact`` applies one delivery read from its dated folder. This is the
   weekly job.
 * ``replay_fact`` applies any number of deliveries in label order in a single
-  pass: collapse per delivery, then keep the latest delivery's row per key. It
-  is the backfill (or audit) path and costs two aggregations instead of one
-  join and rewrite per delivery.
+  pass: the latest delivery's row per key, first by the repeat order within
+  that delivery. Where the repeat key is the merge key this is one grouped
+  aggregate; results (repeat key race and driver, merge key result and race)
+  take one aggregate per delivery and a window per key. It is the backfill
+  (or audit) path: no join and rewrite per delivery.
 """
 
 from __future__ import annotations

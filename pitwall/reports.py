@@ -408,9 +408,3 @@ def merge_driver_snapshots(spark: SparkSession, root: str) -> DataFrame:
     marts.merge_driver_snapshot(spark, marts.driver_snapshot(drivers, 1, 10, False), path)
     marts.merge_driver_snapshot(spark, marts.driver_snapshot(drivers, 6, 15, True), path)
     return tables.read_table(spark, path, marts.DRIVERS_MERGE_SCHEMA)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "Window", "F", "ds", "analytics", "marts", "Replay",
-    "annotations", "calendar", "laps", "quality", "seasons", "Layout", "run_root", "tables",
-    "overwrite", "LandingTables", "Pipeline", "approx", "graph", "models", "ratings"}]
