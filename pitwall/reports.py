@@ -77,15 +77,27 @@ def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
     return Replay.shared(spark, root).calculated()
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame,
+            partition_by: tuple = ()) -> DataFrame:
+    """Write a report as a table in a fresh run folder and read it back."""
+    path = run_root(spark, name) + "/" + name
+    tables.replace_table(df, path, list(partition_by))
+    return tables.read_table(spark, path, df.schema).select(*df.columns)
+
+
 def calculated_race_results_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The calculated table created from a query over all history."""
     r = Replay.shared(spark, root)
-    return marts.rebuild_calculated(r.processed("results"), r.processed("races"),
-                                    r.processed("drivers"), r.processed("constructors"))
+    return _stored(spark, "calculated_race_results_rebuild", marts.rebuild_calculated(
+        r.processed("results"), r.processed("races"), r.processed("drivers"),
+        r.processed("constructors")))
 
 
 def driver_standings_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Driver standings of every season recomputed and stored as a whole."""
     rr = Replay.shared(spark, root).race_result()
-    return marts.standings(rr, marts.DRIVER_GROUP, "driver_name")
+    return _stored(spark, "driver_standing",
+                   marts.standings(rr, marts.DRIVER_GROUP, "driver_name"), ("race_year",))
 
 
 # ------------------------------------------------------------ dominance analytics
@@ -163,13 +175,21 @@ def touched_seasons(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ data quality
 
 def delivery_validation(spark: SparkSession, root: str) -> DataFrame:
-    return quality.delivery_validation(_facts(Replay.shared(spark, root)))
+    """The validation report per delivery, written as a table."""
+    return _stored(spark, "delivery_validation",
+                   quality.delivery_validation(_facts(Replay.shared(spark, root))))
 
 
 def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined results written to their own table; the accepted rows are
+    what the ingestion goes on with."""
     r = Replay.shared(spark, root)
-    return quality.quarantine_results(r.raw("results"), r.raw("races"), r.raw("drivers"),
-                                      r.raw("constructors"))
+    path = run_root(spark, "quarantine") + "/results_quarantine"
+    quality.quarantine_job(spark, r.raw("results"), r.raw("races"), r.raw("drivers"),
+                           r.raw("constructors"), path)
+    schema = quality.quarantine_results(r.raw("results"), r.raw("races"), r.raw("drivers"),
+                                        r.raw("constructors")).schema
+    return tables.read_table(spark, path, schema).select(*schema.fieldNames())
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
