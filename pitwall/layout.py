@@ -22,16 +22,17 @@ DEFAULT_RACE_BUCKETS = 64
 class Layout:
     """Roots of the three layers and the layout of the raw deliveries.
 
-    ``raw_pattern`` places one dataset of one delivery; the default
-    ``{root}/{file_date}/{name}`` is one folder per weekly delivery. A Hive-style
-    ``{root}/{name}/file_date={file_date}`` layout works as well and lets a scan
-    of every delivery prune by label.
+    ``raw_pattern`` places one dataset of one delivery: ``{name}`` is the
+    dataset, ``{file}`` its file or folder name in a delivery (``results.json``,
+    ``lap_times``). The default ``{root}/{file_date}/{file}`` is one folder per
+    weekly delivery. A Hive-style ``{root}/{name}/file_date={file_date}`` layout
+    works as well and lets a scan of every delivery prune by label.
     """
 
     raw: str
     processed: str
     presentation: str
-    raw_pattern: str = "{root}/{file_date}/{name}"
+    raw_pattern: str = "{root}/{file_date}/{file}"
     race_buckets: int = DEFAULT_RACE_BUCKETS
 
     @classmethod
@@ -39,12 +40,22 @@ class Layout:
         root = root.rstrip("/")
         return cls(f"{root}/raw", f"{root}/processed", f"{root}/presentation", **kw)
 
-    def raw_path(self, name: str, file_date: str) -> str:
-        return self.raw_pattern.format(root=self.raw.rstrip("/"), name=name, file_date=file_date)
+    def raw_path(self, name: str, file_date: str, file: str | None = None) -> str:
+        return self.raw_pattern.format(root=self.raw.rstrip("/"), name=name, file=file or name,
+                                       file_date=file_date)
 
-    def raw_glob(self, name: str) -> str:
+    def raw_glob(self, name: str, file: str | None = None) -> str:
         """Path pattern matching the dataset in every delivery."""
-        return self.raw_pattern.format(root=self.raw.rstrip("/"), name=name, file_date="*")
+        return self.raw_pattern.format(root=self.raw.rstrip("/"), name=name, file=file or name,
+                                       file_date="*")
+
+    def label_regex(self, name: str, file: str | None = None) -> str:
+        """Regular expression capturing the delivery label from a file path."""
+        import re
+        return (re.escape(self.raw_pattern).replace(re.escape("{root}"), ".*?")
+                .replace(re.escape("{name}"), re.escape(name))
+                .replace(re.escape("{file}"), re.escape(file or name))
+                .replace(re.escape("{file_date}"), r"(\d{4}-\d{2}-\d{2})"))
 
     def processed_table(self, name: str) -> str:
         return f"{self.processed.rstrip('/')}/{name}"

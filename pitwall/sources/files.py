@@ -7,8 +7,6 @@ becomes NULL and a broken JSON line an all-NULL row (the PERMISSIVE mode).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ from pyspark.sql import types as T
 from pitwall.datasets import Dataset
 from pitwall.layout import Layout
 
-LABEL_REGEX = r"(\d{4}-\d{2}-\d{2})"
-
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, infer: bool = False, path_glob: str | None = None) -> DataFrame:
@@ -62,7 +58,8 @@ def read_delivery(spark: SparkSession, layout: Layout, dataset: Dataset,
     """The rows of one dated delivery (S13) with ``file_date`` stamped on every
     row, or None when the delivery holds no such file."""
     try:
-        df = read_dataset(spark, layout.raw_path(dataset.name, file_date), dataset)
+        df = read_dataset(spark, layout.raw_path(dataset.name, file_date, dataset.file_name),
+                          dataset)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
@@ -73,10 +70,8 @@ def read_delivery(spark: SparkSession, layout: Layout, dataset: Dataset,
 def read_all_deliveries(spark: SparkSession, layout: Layout, dataset: Dataset) -> DataFrame:
     """Every delivery of a dataset in one scan, each row labelled with the
     delivery folder it came from (taken from the file path)."""
-    pattern = re.escape(layout.raw_pattern).replace(re.escape("{root}"), ".*?").replace(
-        re.escape("{name}"), re.escape(dataset.name)).replace(
-        re.escape("{file_date}"), LABEL_REGEX)
-    df = read_dataset(spark, layout.raw_glob(dataset.name), dataset)
+    pattern = layout.label_regex(dataset.name, dataset.file_name)
+    df = read_dataset(spark, layout.raw_glob(dataset.name, dataset.file_name), dataset)
     label = F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
     return df.withColumn("file_date", label)
 

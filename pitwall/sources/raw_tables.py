@@ -29,7 +29,7 @@ def register_raw_table(spark: SparkSession, layout: Layout, dataset: ds.Dataset,
                        database: str = RAW_DATABASE) -> str:
     """Drop and recreate one raw table over the dataset in every delivery folder."""
     name = f"{database}.{dataset.name}"
-    options = {"path": layout.raw_glob(dataset.name), **dataset.options}
+    options = {"path": layout.raw_glob(dataset.name, dataset.file_name), **dataset.options}
     opts = ", ".join(f"{k} {_quote(str(v))}" for k, v in options.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({_ddl(dataset.schema)}) USING {dataset.file_format} "
