@@ -1,4 +1,4 @@
-"""The whole warehouse as of the last delivery, computed from landing tables.
+"""The whole warehouse as of the last delivery, from landing tables or raw folders.
 
 ``Replay`` derives every processed and presentation table that running the
 weekly pipeline over all landed deliveries, in label order, would leave
@@ -55,6 +55,14 @@ class Replay:
             cls._shared[key] = cls(spark, None, data_source, raw=layout)
         return cls._shared[key]
 
+    @classmethod
+    def forget(cls, spark: SparkSession) -> None:
+        """Drop the session's shared warehouses and their persisted tables, for
+        a long-lived session whose landing data changed."""
+        for key in [k for k in cls._shared if k[0] == id(spark)]:
+            for df in cls._shared.pop(key)._kept.values():
+                tables.release(df)
+
     def _keep(self, key: str, build) -> DataFrame:
         """Build a table that later plans reuse once (see ``tables.materialize``)."""
         if key not in self._kept:

@@ -404,8 +404,12 @@ def process_batch(spark: SparkSession, root: str, file_date: str | None = None)
     """Apply one delivery end to end to fresh tables (the first landed label by
     default) and report the row count of every table written."""
     pipe = Pipeline(spark, LandingTables(spark, root), Layout.under(run_root(spark, "batch")))
-    label = file_date or pipe.landed_labels()[0]
-    return pipe.process_batch(label)
+    if file_date is None:
+        labels = pipe.landed_labels()
+        if not labels:
+            return spark.createDataFrame([], "table_name string, row_count bigint")
+        file_date = labels[0]
+    return pipe.process_batch(file_date)
 
 
 def process_all_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -180,3 +180,9 @@ def test_expected_labels_are_sundays(spark):
 
 def test_replay_shares_one_warehouse_per_root(spark, landing):
     assert Replay.shared(spark, landing) is Replay.shared(spark, landing)
+
+
+def test_forget_drops_shared_warehouse(spark, landing):
+    first = Replay.shared(spark, landing)
+    Replay.forget(spark)
+    assert Replay.shared(spark, landing) is not first
