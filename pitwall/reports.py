@@ -373,6 +373,14 @@ def driver_elo_rating(spark: SparkSession, root: str) -> DataFrame:
     return ratings.driver_elo_rating(r.processed("results"), r.raw("races"))
 
 
+def rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's rating before and after every rated race, for charts."""
+    r = Replay.shared(spark, root)
+    return ratings.rating_history(r.processed("results"), r.raw("races")).select(
+        "driver_id", "race_id", "race_date", F.col("pre").alias("rating_before"),
+        F.col("post").alias("rating_after"), F.col("score").alias("field_share_beaten"))
+
+
 def top_ten_finish_model(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return models.top_ten_finish_model(r.processed("results"), r.processed("races"),

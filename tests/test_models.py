@@ -85,3 +85,13 @@ def test_elo_rating_one_row_per_driver(spark, sf01):
     out = reports.driver_elo_rating(spark, sf01).toPandas()
     assert out["driver_id"].is_unique
     assert (out["rating_rank"] >= 1).all()
+
+
+def test_rating_history_one_row_per_rated_start(spark, sf01):
+    from pitwall.plans.warehouse import Replay
+    r = Replay.shared(spark, sf01)
+    hist = reports.rating_history(spark, sf01).toPandas()
+    scores = ratings.race_scores(r.processed("results"), r.raw("races")).toPandas()
+    assert len(hist) == len(scores)
+    assert not hist.duplicated(["driver_id", "race_id"]).any()
+    assert hist["field_share_beaten"].between(0, 1).all()
