@@ -43,19 +43,25 @@ def race_scores(results: DataFrame, races_raw: DataFrame) -> DataFrame:
                     ((F.col("n") - F.col("rank")) / (F.col("n") - 1)).alias("score")))
 
 
-def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One driver's races in date order: rating before and after each."""
-    pdf = pdf.sort_values(["race_date", "race_id"], na_position="last")
-    rating = BASE_RATING
-    pre, post = [], []
-    for field, score in zip(pdf["field"].to_numpy(), pdf["score"].to_numpy()):
-        expected = 1.0 / (1.0 + 10.0 ** ((field - rating) / 400.0))
-        pre.append(rating)
-        rating = rating + K_FACTOR * (score - expected)
-        post.append(rating)
-    return pd.DataFrame({"driver_id": pdf["driver_id"], "race_id": pdf["race_id"],
-                         "race_date": pdf["race_date"], "pre": pre, "post": post,
-                         "score": pdf["score"]})
+def _walker(base: float, k: float):
+    """The per-driver walk as a closure, so it travels to the Python workers
+    by value and they need no copy of this package installed."""
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        """One driver's races in date order: rating before and after each."""
+        pdf = pdf.sort_values(["race_date", "race_id"], na_position="last")
+        rating = base
+        pre, post = [], []
+        for field, score in zip(pdf["field"].to_numpy(), pdf["score"].to_numpy()):
+            expected = 1.0 / (1.0 + 10.0 ** ((field - rating) / 400.0))
+            pre.append(rating)
+            rating = rating + k * (score - expected)
+            post.append(rating)
+        return pd.DataFrame({"driver_id": pdf["driver_id"], "race_id": pdf["race_id"],
+                             "race_date": pdf["race_date"], "pre": pre, "post": post,
+                             "score": pdf["score"]})
+
+    return walk
 
 
 def rating_history(results: DataFrame, races_raw: DataFrame, passes: int = PASSES) -> DataFrame:
@@ -71,7 +77,8 @@ def rating_history(results: DataFrame, races_raw: DataFrame, passes: int = PASSE
                 .withColumn("field", (F.col("total") - F.col("pre")) / (F.col("m") - 1))
                 .select("driver_id", "race_id", "race_date", "field", "score"))
         history = tables.cut_lineage(
-            rows.groupBy("driver_id").applyInPandas(_walk, _PASS_SCHEMA))
+            rows.groupBy("driver_id").applyInPandas(_walker(BASE_RATING, K_FACTOR),
+                                                    _PASS_SCHEMA))
         pre = history.select("race_id", "driver_id", "pre")
     return history
 
