@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
                 name: str = "rank") -> DataFrame:
-    """``rank()`` over a partition (R1): ties share a rank and leave a gap.
+    """``rank()`` over a partition: ties share a rank and leave a gap.
 
-    With an empty partition this is the global rank of an aggregate (R2); it
+    With an empty partition this is the global rank of an aggregate; it
     runs in one task, which is fine for one row per competitor but must not be
     used on raw facts."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
@@ -20,7 +20,7 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
 
 
 def top_ranked(df: DataFrame, rank_col: str, k: int) -> DataFrame:
-    """Rows with rank <= k (O3): ties at the boundary add rows, so more than k
+    """Rows with rank <= k: ties at the boundary add rows, so more than k
     can come back. Filtering right on the rank lets Spark limit each window
     group early."""
     return df.where(F.col(rank_col) <= k)

@@ -35,7 +35,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Current state of a stored table (S11/S12). Passing the schema keeps a
+    """Current state of a stored table. Passing the schema keeps a
     partition column such as ``file_date`` a string instead of an inferred date."""
     reader = spark.read
     if schema is not None:
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast to a target schema by name and in its column order (F8): float to
+    """Cast to a target schema by name and in its column order: float to
     int truncates, timestamp to date drops the time."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -68,18 +68,18 @@ def _spread_for_write(df: DataFrame, partition_by: Sequence[str], spread_by: Seq
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   spread_by: Sequence[str] = ()) -> None:
-    """Full refresh (W1/W2/W3): replace every row of the table; safe to rerun."""
+    """Full refresh: replace every row of the table; safe to rerun."""
     _writer(_spread_for_write(df, partition_by, spread_by), partition_by, "overwrite").parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Partitioned append (W4): adds rows, so a rerun duplicates them."""
+    """Partitioned append: adds rows, so a rerun duplicates them."""
     _writer(df, partition_by, "append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        spread_by: Sequence[str] = ()) -> None:
-    """Partition overwrite (W6): replace only the partitions present in ``df``;
+    """Partition overwrite: replace only the partitions present in ``df``;
     creates the table when missing. A dynamic overwrite cannot empty a
     partition that ``df`` does not hold."""
     (_writer(_spread_for_write(df, partition_by, spread_by), partition_by, "overwrite")
@@ -88,7 +88,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> None:
-    """Create an empty typed table when missing (W9); its types govern later writes."""
+    """Create an empty typed table when missing; its types govern later writes."""
     if not table_exists(spark, path):
         _writer(spark.createDataFrame([], schema), partition_by, "overwrite").parquet(path)
 
@@ -142,7 +142,7 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
            partition_by: Sequence[str], schema: T.StructType | None = None,
            unique_source: bool = True, spread_by: Sequence[str] = (),
            remove: DataFrame | None = None, source_is_materialized: bool = False) -> None:
-    """Whole-row upsert (W7).
+    """Whole-row upsert.
 
     A stored row whose key equals a source key (``=`` semantics, so a NULL key
     part never matches) is replaced by the source row(s) of that key; other
@@ -196,7 +196,7 @@ def merge(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]
           update_columns: Sequence[str], schema: T.StructType,
           partition_by: Sequence[str] = (), created_column: str | None = None,
           updated_column: str | None = None, now=None, unique_source: bool = True) -> None:
-    """Selective merge (W8).
+    """Selective merge.
 
     A stored row matching a source key gets only ``update_columns`` from the
     source plus ``updated_column`` = ``now``; other stored columns (creation
@@ -247,7 +247,7 @@ def merge(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
-    """Drop the listed partitions of a catalog table in one statement (W5);
+    """Drop the listed partitions of a catalog table in one statement;
     the values are few (those of one delivery)."""
     if not values:
         return
@@ -266,13 +266,13 @@ def _sql_literal(v) -> str:
 
 
 def move_last(df: DataFrame, column: str) -> DataFrame:
-    """Put one column last (P6), the order a positional insert into a table
+    """Put one column last, the order a positional insert into a table
     partitioned by that column expects."""
     return df.select(*[c for c in df.columns if c != column], column)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame to SQL under a session-scoped name (W11)."""
+    """Expose a DataFrame to SQL under a session-scoped name."""
     df.createOrReplaceTempView(name)
     return df
 
@@ -290,7 +290,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 
 def reset_layer(spark: SparkSession, database: str, location: str) -> None:
     """Drop a layer's database definition with its table definitions and
-    recreate it at a location (W12). Tables here are external path tables, so
+    recreate it at a location. Tables here are external path tables, so
     dropping the definitions leaves stored files alone; a fresh build uses a
     fresh root."""
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -16,7 +16,7 @@ from pitwall.operators.ranking import rank_within, top_ranked
 
 
 def score_summary(calc: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, sum and mean of calculated points per group (A3)."""
+    """Count, sum and mean of calculated points per group."""
     return calc.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_races"),
         F.sum("calculated_points").cast("bigint").alias("total_points"),
@@ -32,7 +32,7 @@ def _era(calc: DataFrame, years: tuple[int, int] | None) -> DataFrame:
 def dominant(calc: DataFrame, entity: str, min_races: int,
              years: tuple[int, int] | None = None) -> DataFrame:
     """Competitors with at least ``min_races`` top-ten finishes (in the era when
-    given), by total points descending (Q1-Q4). ``entity`` is ``driver_name``
+    given), by total points descending. ``entity`` is ``driver_name``
     or ``team_name``, grouped exactly as stored."""
     s = score_summary(_era(calc, years), [entity])
     return s.where(F.col("total_races") >= min_races).orderBy(F.desc("total_points"))
@@ -49,7 +49,7 @@ def dominant_teams(calc: DataFrame, min_races: int = 100,
 
 
 def ranked(calc: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
-    """Q1/Q3 rows plus a rank by mean points among them (Q5, Q6), ordered by
+    """The all-time rows plus a rank by mean points among them, ordered by
     mean descending. The rank window has one row per qualifying competitor."""
     s = score_summary(calc, [entity]).where(F.col("total_races") >= min_races)
     r = rank_within(s, [], [F.desc("avg_points")], rank_name)
@@ -65,8 +65,8 @@ def ranked_teams(calc: DataFrame, min_races: int = 100) -> DataFrame:
 
 
 def trend(calc: DataFrame, entity: str, min_races: int, rank_name: str, top: int) -> DataFrame:
-    """Per-season summary of the competitors ranked ``top`` or better by mean
-    (Q7, Q8); ties at the boundary add members, a NULL name never is one. The
+    """Per-season summary of the competitors ranked ``top`` or better by mean;
+    ties at the boundary add members, a NULL name never is one. The
     member list is a semi join, so it stays on the executors."""
     members = (top_ranked(ranked(calc, entity, min_races, rank_name), rank_name, top)
                .where(F.col(entity).isNotNull()).select(entity))
@@ -84,14 +84,14 @@ def team_trend(calc: DataFrame, top: int = 5, min_races: int = 100) -> DataFrame
 
 
 def race_classification(race_result: DataFrame, year: int, race_name: str) -> DataFrame:
-    """One race's presentation rows by points descending, NULL points last (Q9).
+    """One race's presentation rows by points descending, NULL points last.
     The name matches exactly; several races of a season may share it."""
     return (race_result.where((F.col("race_year") == year) & (F.col("race_name") == race_name))
             .orderBy(F.desc_nulls_last("points")))
 
 
 def season_table(driver_standing: DataFrame, year: int) -> DataFrame:
-    """One season's driver standings by total points descending (Q10)."""
+    """One season's driver standings by total points descending."""
     return driver_standing.where(F.col("race_year") == year).orderBy(F.desc("total_points"))
 
 

@@ -91,7 +91,7 @@ def race_bucket(race_id_col: str, buckets: int):
 def to_processed(raw: DataFrame, dataset: ds.Dataset, data_source: str = "",
                  file_date: str | None = None, now=None) -> DataFrame:
     """Rename raw columns to snake_case, derive the dataset's computed columns,
-    drop what the processed layer does not keep and add lineage (E1-E8).
+    drop what the processed layer does not keep and add lineage.
     ``file_date`` comes from the argument or, for multi-delivery input, from
     the rows' own ``file_date`` column."""
     name = dataset.name
@@ -155,7 +155,7 @@ def delivery_versions(raw_all: DataFrame, dataset: ds.Dataset, data_source: str
 
 def ingest_dimension(spark: SparkSession, layout: Layout, dataset: ds.Dataset, file_date: str,
                      data_source: str = "", now=None) -> bool:
-    """Replace a processed dimension with one delivery's snapshot (E1-E4).
+    """Replace a processed dimension with one delivery's snapshot.
     Returns False (and writes nothing) when the delivery has no such file."""
     raw = read_delivery(spark, layout, dataset, file_date)
     if raw is None:
@@ -183,7 +183,7 @@ def upsert_fact_delivery(spark: SparkSession, layout: Layout, dataset: ds.Datase
 
 def ingest_fact(spark: SparkSession, layout: Layout, dataset: ds.Dataset, file_date: str,
                 data_source: str = "", now=None) -> bool:
-    """Upsert one dated delivery of a fact (E5-E8). A missing delivery folder
+    """Upsert one dated delivery of a fact. A missing delivery folder
     changes nothing and returns False."""
     raw = read_delivery(spark, layout, dataset, file_date)
     if raw is None:
@@ -193,7 +193,7 @@ def ingest_fact(spark: SparkSession, layout: Layout, dataset: ds.Dataset, file_d
 
 
 def read_processed(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """A processed table in its contract columns (the bucket column dropped)."""
+    """A processed table in its published columns (the bucket column dropped)."""
     df = tables.read_table(spark, layout.processed_table(name), stored_schema(name))
     return df.select(*PROCESSED_SCHEMAS[name].fieldNames())
 

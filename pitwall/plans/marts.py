@@ -66,7 +66,7 @@ TEAM_GROUP = ("race_year", "team")
 
 def enrich_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                    drivers: DataFrame, constructors: DataFrame, now=None) -> DataFrame:
-    """Wide race_result rows (T1 body): four inner joins, so a result missing its
+    """Wide race_result rows: four inner joins, so a result missing its
     race, circuit, driver or team is dropped. Dimensions are small and bounded
     (one row per race, circuit, driver, team), the fact is streamed through."""
     rc = (races.select("race_id", "race_year", F.col("name").alias("race_name"),
@@ -86,7 +86,7 @@ def enrich_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 
 def standings(race_result: DataFrame, group: tuple[str, ...], name_col: str) -> DataFrame:
-    """Points, wins and rank per season and competitor (T2/T3 body).
+    """Points, wins and rank per season and competitor.
 
     total_points sums points as double (fractions kept), wins counts rows at
     position 1 (0 when none), rank orders a season by points then wins, both
@@ -102,7 +102,7 @@ def standings(race_result: DataFrame, group: tuple[str, ...], name_col: str) ->
 
 def calculated_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
                     constructors: DataFrame) -> DataFrame:
-    """Top-ten finishes scored on one scale for all eras (T4 source): inner
+    """Top-ten finishes scored on one scale for all eras: inner
     joins to driver, team and race; points truncated to int as stored."""
     r = races.select("race_id", "race_year")
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
@@ -132,7 +132,7 @@ def _delivery_results(spark: SparkSession, layout: Layout, file_date: str,
 
 def race_results_job(spark: SparkSession, layout: Layout, file_date: str, now=None,
                      results_batch: DataFrame | None = None) -> DataFrame:
-    """T1 for one delivery: upsert its enriched results on (race_id, driver_name).
+    """Race results for one delivery: upsert its enriched results on (race_id, driver_name).
 
     race_result is partitioned by season (a function of the race, so of the
     key): the upsert rewrites only the delivery's seasons, and the standings
@@ -160,7 +160,7 @@ def touched_seasons_of(race_result: DataFrame, file_date: str) -> DataFrame:
 
 def standings_job(spark: SparkSession, layout: Layout, file_date: str, kind: str,
                   delivered: DataFrame | None = None) -> None:
-    """T2 (``kind='driver'``) or T3 (``'team'``) for one delivery: recompute only
+    """Driver (``kind='driver'``) or team (``'team'``) standings for one delivery: recompute
     the touched seasons from all their race_result rows and upsert by season.
 
     The touched seasons (at most the season span) are listed and pushed into
@@ -191,7 +191,7 @@ def read_standings(spark: SparkSession, layout: Layout, kind: str) -> DataFrame:
 
 def calculated_results_job(spark: SparkSession, layout: Layout, file_date: str,
                            now=None, results_batch: DataFrame | None = None) -> None:
-    """T4 for one delivery: merge its top-ten finishes on (driver_id, race_id),
+    """Calculated points for one delivery: merge its top-ten finishes on (driver_id, race_id),
     updating only position, points, calculated_points and the update stamp.
     Partitioned by season, a function of the race."""
     res = _delivery_results(spark, layout, file_date, results_batch)
@@ -213,7 +213,7 @@ def read_calculated(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def replay_race_results(result_versions: DataFrame, races: DataFrame, circuits: DataFrame,
                         drivers: DataFrame, constructors: DataFrame, now=None) -> DataFrame:
-    """Final race_result after every delivery's T1 upsert, in one pass.
+    """Final race_result after every delivery's race-result upsert, in one pass.
 
     ``result_versions`` holds each delivery's collapsed processed rows (what
     each delivery wrote, with its ``file_date``). Per (race_id, driver_name) the
@@ -233,7 +233,7 @@ def _valid_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def replay_standings(race_result_versions: DataFrame, kind: str) -> DataFrame:
-    """Final standings table after every delivery's T2/T3 run, in one pass.
+    """Final standings table after every delivery's standings run, in one pass.
 
     For each delivery d and each season s it touched, the recompute sees the
     race_result versions of s written at or before d and not yet replaced. The
@@ -265,7 +265,7 @@ def replay_standings(race_result_versions: DataFrame, kind: str) -> DataFrame:
 
 def replay_calculated(result_versions: DataFrame, races: DataFrame, drivers: DataFrame,
                       constructors: DataFrame, now=None) -> DataFrame:
-    """Final calculated_race_results after every delivery's T4 merge, in one pass.
+    """Final calculated_race_results after every delivery's calculated-points merge, in one pass.
 
     Per (driver_id, race_id): the first delivery's top-ten row supplies the
     inserted columns; the latest one supplies position, points and
@@ -290,7 +290,7 @@ def replay_calculated(result_versions: DataFrame, races: DataFrame, drivers: Dat
 
 def rebuild_calculated(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        constructors: DataFrame) -> DataFrame:
-    """Calculated points over all processed history at once (W10): every
+    """Calculated points over all processed history at once: every
     top-ten results row with a known race, driver and team, fractions kept, no
     deduplication."""
     r = races.select("race_id", "race_year")
@@ -347,7 +347,7 @@ def driver_snapshot_ranges(drivers_raw: DataFrame, ranges, upper: bool) -> DataF
 
 
 def merge_driver_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, now=None) -> None:
-    """Merge one snapshot on driverId (T5): a match updates dob, names and the
+    """Merge one snapshot on driverId: a match updates dob, names and the
     update date; a new id is inserted with the creation date."""
     today = F.current_date() if now is None else F.lit(now).cast("date")
     src = snapshot.withColumns({"createdDate": today, "updateDate": F.lit(None).cast("date")})

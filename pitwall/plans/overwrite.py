@@ -68,7 +68,7 @@ def drop_and_append(spark: SparkSession, table: str, delivery: DataFrame,
                     data_source: str = "", now=None) -> None:
     """The same load on a catalog table partitioned by ``race_id`` itself: drop
     the partitions of the races the delivery holds in one statement, then
-    append the delivery (W5 then W4). The partition values listed are those
+    append the delivery. The partition values listed are those
     of one delivery, a bounded set. A managed table is used so that dropping a
     partition also removes its files. One directory per race suits a catalog
     of modest size; ``overwrite_race_partitions`` is the layout for millions

@@ -18,10 +18,10 @@ from pitwall.layout import Layout
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, infer: bool = False, path_glob: str | None = None) -> DataFrame:
-    """CSV scan. With a schema columns bind by position (S1, S4); without one every
-    column is text named by the header or ``_c0...`` (S2); ``infer`` derives types
-    in an extra pass over the data (S3). ``path_glob`` keeps only file names
-    matching a pattern (S5)."""
+    """CSV scan. With a schema columns bind by position; without one every
+    column is text named by the header or ``_c0...``; ``infer`` derives types
+    in an extra pass over the data. ``path_glob`` keeps only file names
+    matching a pattern."""
     r = spark.read.option("header", str(bool(header)).lower())
     if schema is not None:
         r = r.schema(schema)
@@ -34,9 +34,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
               multiline: bool = False, path_glob: str | None = None) -> DataFrame:
-    """JSON scan: one object per line (S6, S7) or whole files, where a top-level
-    array gives one row per element (S8, S9). Without a schema the reader infers
-    bigint, struct and string (dates stay text) (S10)."""
+    """JSON scan: one object per line or whole files, where a top-level
+    array gives one row per element. Without a schema the reader infers
+    bigint, struct and string (dates stay text)."""
     r = spark.read.option("multiLine", str(bool(multiline)).lower())
     if schema is not None:
         r = r.schema(schema)
@@ -55,7 +55,7 @@ def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 def read_delivery(spark: SparkSession, layout: Layout, dataset: Dataset,
                   file_date: str) -> DataFrame | None:
-    """The rows of one dated delivery (S13) with ``file_date`` stamped on every
+    """The rows of one dated delivery with ``file_date`` stamped on every
     row, or None when the delivery holds no such file."""
     try:
         df = read_dataset(spark, layout.raw_path(dataset.name, file_date, dataset.file_name),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.layout import Layout
 
-RAW_DATABASE = "f1_raw"
+RAW_DATABASE = "racing_raw"
 
 
 def _ddl(schema) -> str:
