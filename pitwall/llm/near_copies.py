@@ -8,10 +8,13 @@ registers are candidates. A likelihood over all registers and both set sizes
 drops hopeless pairs, and the full sets decide the rest.
 
 Texts with one shingle set form a class and are compared once. Inside a band's
-bucket the members are compared with a few hubs, and with more of them only while
-members of different groups are left, so a group of near copies costs pairs in
-proportion to its size and not to its square. No link is lost by that: two members
-that stay in different groups have been compared.
+bucket every class is compared with the most central one, its hub, and follows it
+when they are linked. Distances between sets obey the triangle inequality, so
+followers of two hubs can only be linked when the hubs are not too far apart: most
+groups are told apart by one comparison of their hubs, and a group of near copies
+costs comparisons in proportion to its size and not to its square. Texts that are
+alike only in a passage many share are told apart by their rarest shingles: linked
+sets have one of those in common. No link between two groups is lost by either.
 
 Odd input: NULL and empty texts have no shingles and link with nothing. A text of
 fewer words than a shingle is one shingle. Rows that repeat an id share its group.
@@ -73,12 +76,13 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
-              similarity: float, slack: float = 10.0) -> np.ndarray:
+              similarity: np.ndarray, slack: float = 10.0) -> np.ndarray:
     """Whether pairs may reach a similarity, by the joint likelihood of their registers.
 
-    a, b: registers, one row per pair. A pair is dropped when its best similarity
-    explains the registers e**slack times better than any from ``similarity`` on,
-    which happens to one in 100,000 pairs at the limit.
+    a, b: registers, one row per pair; the other arrays hold a number per pair. A
+    pair is dropped when its best similarity explains the registers e**slack times
+    better than any from ``similarity`` on, which happens to one in 100,000 pairs at
+    the limit.
     """
     share = (size_a / (size_a + size_b))[:, None]
     above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
@@ -90,7 +94,8 @@ def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     more, less = chance(share - (1 - share) * grid), chance(1 - share - share * grid)
     fit = (above * np.log(more) + below * np.log(less)
            + (REGISTERS - above - below) * np.log(np.maximum(1 - more - less, 1e-9)))
-    return fit.max(axis=1) - fit[:, grid[0] >= similarity - 1e-9].max(axis=1) < slack
+    allowed = np.where(grid >= np.minimum(similarity, 1)[:, None] - 1e-9, fit, -np.inf)
+    return fit.max(axis=1) - allowed.max(axis=1) < slack
 
 
 def sketch_documents(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
@@ -109,77 +114,142 @@ def sketch_documents(docs: DataFrame, width: int, key: str, text: str) -> DataFr
 
 
 def bucket_members(classes: DataFrame) -> DataFrame:
-    """(bucket, id) for every band of every class that shares its values with another."""
+    """(bucket, id, central) for every band of every class that shares its values with
+    another. ``central`` adds up the sizes of a class's buckets: in a group of near
+    copies it is largest for the text that the others were made from."""
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substr("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
     rows = classes.select("id", F.explode(band).alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    return rows.join(shared, "bucket")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(rows.join(shared, "bucket"), "buckets")
+    central = members.groupBy("id").agg(F.sum("n").alias("central"))
+    return members.select("bucket", "id").join(central, "id")
 
 
-def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
-           key: str, text: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap by at least percent of their union."""
+def hopeful(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b, least) that may reach a similarity of ``least``, by set sizes and
+    registers."""
     @F.pandas_udf("boolean")
-    def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+    def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series,
+               least: pd.Series) -> pd.Series:
         def table(s: pd.Series) -> np.ndarray:
             return np.frombuffer(b"".join(s), ">u2").reshape(-1, REGISTERS)
         return pd.Series(plausible(table(a), table(b), n_a.to_numpy(float), n_b.to_numpy(float),
-                                   percent / 100))
-
-    @F.pandas_udf("array<long>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, width).view(np.int64) for t in texts], dtype=object)
+                                   least.to_numpy(float)))
 
     def side(name: str) -> DataFrame:
         return classes.select(F.col("id").alias(name), F.col("registers").alias(f"r_{name}"),
                               F.col("n_shingles").alias(f"n_{name}"))
 
-    hopeful = stored(
+    return stored(
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .filter(likely("r_a", "r_b", "n_a", "n_b")).select("a", "b"), "pairs")
-    wanted = hopeful.select(F.col("a").alias("id")).union(hopeful.select("b")).distinct()
-    sets = stored(docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
+        .filter(F.least("n_a", "n_b") >= (F.col("least") - 1e-9) * F.greatest("n_a", "n_b"))
+        .filter(likely("r_a", "r_b", "n_a", "n_b", "least")).select("a", "b"), "pairs")
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int, key: str,
+                 text: str) -> DataFrame:
+    """(id, s) with the full shingle set of every wanted id."""
+    @F.pandas_udf("array<long>")
+    def full_set(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t, width).view(np.int64) for t in texts], dtype=object)
+
+    return stored(docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
                   .join(wanted, "id", "left_semi").select("id", full_set("text").alias("s")), "sets")
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id, n, tail) with the rarest shingles of every set: just so many that two
+    sets that overlap by percent of their union have one of them in common. n is the
+    size of the set and tail the number of its shingles from this one on, which bounds
+    what it can share with a set whose rarer shingles it lacks."""
+    rows = sets.select("id", F.size("s").alias("n"), F.explode("s").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("sets", "bucket"))
+    return (rows.join(shared, "bucket").withColumn("place", place)
+            .filter((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1)
+                    & (F.col("sets") > 1))
+            .select("bucket", "id", "n", (F.col("n") - F.col("place") + 1).alias("tail")))
+
+
+def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
+           key: str, text: str) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets overlap by at least percent of their union."""
+    likely = hopeful(pairs.withColumn("least", F.lit(percent / 100)), classes)
+    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+    sets = shingle_sets(docs, wanted, width, key, text)
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
-    return (hopeful.join(sets.selectExpr("id as a", "s as s_a"), "a")
-            .join(sets.selectExpr("id as b", "s as s_b"), "b")
-            .filter(100 * common >= percent * union).select("a", "b"))
+    return stored(likely.join(sets.selectExpr("id as a", "s as s_a"), "a")
+                  .join(sets.selectExpr("id as b", "s as s_b"), "b")
+                  .filter(100 * common >= percent * union).select("a", "b"), "verified")
+
+
+def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (bucket, id, n, tail) with their groups, where a bucket holds several."""
+    placed = members.join(groups, "id", "left").select(
+        "bucket", "id", "n", "tail", F.coalesce("leader", "id").alias("leader"),
+        F.col("leader").isNotNull().cast("int").alias("follows"),
+        F.coalesce("root", "id").alias("root"))
+    mixed = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter("low <> high").select("bucket"))
+    return stored(placed.join(mixed, "bucket"), "placed")
+
+
+def pairs_between_groups(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes that share a bucket, are in different groups so far and
+    may still be linked.
+
+    Both must have enough shingles left in the bucket's order to overlap by percent.
+
+    With d the largest distance of linked sets, followers of two hubs can only be
+    linked when the hubs are within 3 d, and a follower of one hub within 2 d of the
+    other.
+    """
+    distance = 1 - percent / 100
+    enough = f"{percent / (100 + percent)} * (n + {{0}}n) <= least(tail, {{0}}tail) + 1e-6"
+    heads = stored(placed.groupBy("bucket", "leader").agg(
+        F.max("follows").alias("wide"), F.min("root").alias("root"), F.min("n").alias("n"),
+        F.max("tail").alias("tail")), "heads")
+    other = heads.selectExpr("bucket", "leader as b", "wide as wide_b", "root as root_b",
+                             "n as b_n", "tail as b_tail")
+    both = (heads.withColumnRenamed("leader", "a").join(other, "bucket")
+            .filter("root < root_b and " + enough.format("b_"))
+            .groupBy("a", "b").agg(F.max(F.col("wide") + F.col("wide_b")).alias("wide")))
+    close = hopeful(both.select("a", "b", (1 - distance * (1 + F.col("wide"))).alias("least")),
+                    classes)
+    close = close.union(close.select("b", "a"))
+    # Members of a, each against the leader b of another group in one of their buckets.
+    facing = (placed.withColumnRenamed("leader", "a").join(close, "a")
+              .join(other.select("bucket", "b", "wide_b", "b_n", "b_tail"), ["bucket", "b"])
+              .filter(enough.format("b_")))
+    within = hopeful(facing.groupBy("id", "b").agg(F.max("wide_b").alias("wide")).select(
+        F.col("id").alias("a"), "b", (1 - distance * (1 + F.col("wide"))).alias("least")), classes)
+    left = facing.select("bucket", "id", "n", "tail", "a", "b").join(
+        within.withColumnRenamed("a", "id"), ["id", "b"])
+    right = left.selectExpr("bucket", "id as other", "n as other_n", "tail as other_tail",
+                            "a as b", "b as a")
+    return left.join(right, ["bucket", "a", "b"]).filter(
+        "id > other and " + enough.format("other_")).selectExpr(
+        "id as a", "other as b").distinct()
 
 
 def link_classes(classes: DataFrame, docs: DataFrame, width: int, percent: int, key: str,
                  text: str) -> DataFrame:
     """(id, root) of every class that is linked to a smaller one, directly or not."""
-    spark = docs.sparkSession
     members = stored(bucket_members(classes), "members")
-    empty = spark.createDataFrame([], f"a {dict(classes.dtypes)['id']}, b {dict(classes.dtypes)['id']}")
-    links, tried, roots, hubs = empty, empty, empty.selectExpr("a as id", "b as root"), 1
-    while True:
-        # Small groups first: they hold the members that a hub of the large one missed.
-        sizes = roots.groupBy("root").agg(F.count("*").alias("n"))
-        now = (members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-               .join(sizes, "root", "left").fillna(0, ["n"]))
-        mixed = (now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                 .filter("low <> high").select("bucket"))
-        open_rows = now.join(mixed, "bucket")
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n", "root", "id"))
-        chosen = (open_rows.withColumn("place", place).filter(F.col("place") <= hubs)
-                  .select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root")))
-        pairs = (open_rows.join(chosen, "bucket").filter("root <> hub_root")
-                 .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
-                 .distinct().join(tried, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "candidates")
-        largest = open_rows.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-        if not pairs.isEmpty():
-            tried = tried.union(pairs)
-            links = links.union(stored(
-                verify(pairs, classes, docs, width, percent, key, text), "verified"))
-            roots = components(links)
-        if hubs >= largest:
-            return roots
-        hubs *= 16
+    hubs = members.groupBy("bucket").agg(F.max_by("id", F.struct("central", "id")).alias("b"))
+    to_hubs = members.join(hubs, "bucket").filter("id <> b").select(
+        F.col("id").alias("a"), "b").distinct()
+    near = verify(to_hubs, classes, docs, width, percent, key, text)
+    central = members.select(F.col("id").alias("b"), "central").distinct()
+    leaders = near.join(central, "b").groupBy(F.col("a").alias("id")).agg(
+        F.max_by("b", F.struct("central", "b")).alias("leader"))
+    groups = stored(leaders.join(components(near), "id", "full"), "groups")
+    undecided = mixed_buckets(members.selectExpr("bucket", "id", "0 as n", "0 as tail"), groups).select("id").distinct()
+    rare = rare_shingles(shingle_sets(docs, undecided, width, key, text), percent)
+    between = stored(pairs_between_groups(mixed_buckets(rare, groups), classes, percent), "between")
+    return components(near.union(verify(between, classes, docs, width, percent, key, text)))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
