@@ -5,7 +5,8 @@ hexadecimal strings. Beyond them, two first-order character Markov models, one
 of random strings and one of ordinary identifiers, judge every other long run
 of key characters: a run whose log-likelihood ratio reaches a threshold is a
 secret as well. Both models are trained from labelled samples: what the
-patterns match is random, the rest of the text is ordinary.
+patterns match is random, short runs outside them are ordinary. Long runs are left
+out, so that a secret that is copied many times can't teach that it is ordinary.
 
 Odd input: NULL and empty texts have no spans. Repeated rows are scanned each
 on its own. An empty table trains a model of even chances, and other columns
@@ -38,6 +39,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RANDOM_FORMATS = ("0123456789abcdef", "0123456789ABCDEF", ALPHABET[:62], ALPHABET[:64],
                   ALPHABET[:62] + "_-")
+MIN_LENGTH = 16
+LONG_RUN = re.compile(f"[{ALPHABET}]{{{MIN_LENGTH},}}")
 SIZE = len(ALPHABET)
 CODES = np.full(256, SIZE, np.int64)  # SIZE stands for every other byte
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(SIZE)
@@ -92,11 +95,12 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in batches:
-            values = "\n".join(t[value:end] for t in batch["text"]
-                               for _, _, end, value in pattern_spans(t))
-            secret = pair_counts(values.encode())
-            total[1] += secret
-            total[0] += pair_counts("\n".join(batch["text"]).encode()) - secret
+            values = [t[value:end] for t in batch["text"]
+                      for _, _, end, value in pattern_spans(t)]
+            total[1] += pair_counts("\n".join(values).encode())
+            body = "\n".join(batch["text"])
+            others = LONG_RUN.findall(body) + [v for v in values if len(v) < MIN_LENGTH]
+            total[0] += pair_counts(body.encode()) - pair_counts("\n".join(others).encode())
         label, pair = np.nonzero(total)
         yield pd.DataFrame({"label": label, "pair": pair, "n": total[label, pair]})
 
@@ -117,22 +121,19 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
     return SecretModel(np.log(chance[0]) - np.log(chance[1]))
 
 
-def secret_spans(text: str | Column, model: SecretModel, min_length: int = 16,
-                 min_log_ratio: float = 12.0) -> Column:
+def secret_spans(text: str | Column, model: SecretModel, min_log_ratio: float = 12.0) -> Column:
     """Column of every secret in a text: kind, start and end (exclusive) in code
     points, ordered by start and then kind.
 
-    Pattern matches always stay. A run of at least min_length key characters
+    Pattern matches always stay. A run of at least MIN_LENGTH key characters
     that touches none of them is added as ``random`` when its log-likelihood
     ratio reaches min_log_ratio.
     """
-    runs_of = re.compile(f"[{ALPHABET[:-1]}-]{{{min_length},}}")
-
     @F.pandas_udf(SPANS_TYPE)
     def scan(texts: pd.Series) -> pd.Series:
         base = [pattern_spans(t) for t in texts]
         runs = [(i, m.start(), m.end(), m.group()) for i, t in enumerate(texts)
-                for m in runs_of.finditer(t)]
+                for m in LONG_RUN.finditer(t)]
         keep = model.score([r[3] for r in runs]) >= min_log_ratio
         spans = [[(start, kind, end) for start, kind, end, _ in b] for b in base]
         for (i, start, end, _), random in zip(runs, keep, strict=True):
