@@ -116,7 +116,9 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
         at = CODES[np.frombuffer(letters.encode(), np.uint8)]
         random[np.ix_(at, at)] += 1 / len(at) ** 2
     random += counts[1] / max(counts[1].sum(), 1)
-    ordinary = counts[0] + 0.5
+    # Where a pair is rare, the second character's own frequency decides.
+    single = counts[0].sum(axis=0) + 0.5
+    ordinary = counts[0] + 5 * single / single.sum()
     chance = [m / m.sum(axis=1, keepdims=True) for m in (random, ordinary)]
     return SecretModel(np.log(chance[0]) - np.log(chance[1]))
 
