@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A valid time of day, hours 00 to 23.
 TIME_OF_DAY_REGEX = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 # A lap-time text: m:ss.fff or ss.fff, digits only.
-LAP_TEXT_REGEX = r"^(?:([0-9]+):)?([0-9]+)\.([0-9]+)$"
+LAP_TEXT_REGEX = r"^(?:([0-9]{1,4}):)?([0-5]?[0-9])\.([0-9]{3})$"
 
 
 def _c(c: str | Column) -> Column:
@@ -61,8 +61,7 @@ def calculated_points(position: str | Column) -> Column:
 def lap_text_to_ms(text: str | Column) -> Column:
     """``m:ss.fff`` or ``ss.fff`` (surrounding spaces ignored) to milliseconds.
 
-    Anything else (empty, ``\\N``, ``DNF``) gives NULL. The fraction is read as
-    a decimal fraction of a second, so ``1:02.5`` is 62,500 ms.
+    Anything else (empty, ``\\N``, ``DNF``, ``1:75.000``, ``1:02.5``) gives NULL.
     """
     t = F.trim(_c(text))
     ok = t.rlike(LAP_TEXT_REGEX)

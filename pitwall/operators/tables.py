@@ -68,8 +68,10 @@ def _spread_for_write(df: DataFrame, partition_by: Sequence[str], spread_by: Seq
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   spread_by: Sequence[str] = ()) -> None:
-    """Full refresh: replace every row of the table; safe to rerun."""
-    _writer(_spread_for_write(df, partition_by, spread_by), partition_by, "overwrite").parquet(path)
+    """Full refresh: replace every row of the table, old partitions included, whatever
+    overwrite mode the session has; safe to rerun."""
+    (_writer(_spread_for_write(df, partition_by, spread_by), partition_by, "overwrite")
+     .option("partitionOverwriteMode", "static").parquet(path))
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -93,35 +95,22 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
         _writer(spark.createDataFrame([], schema), partition_by, "overwrite").parquet(path)
 
 
-# Partition values of one write are listed and pushed into the scan as a
-# filter (static pruning) up to this many; beyond it a semi join lets Spark
-# prune at run time instead.
-MAX_LISTED_PARTITIONS = 10000
-
-
-def touched_values(source: DataFrame, partition_by: Sequence[str]) -> list | None:
-    """Distinct partition values of ``source`` when there are at most
-    ``MAX_LISTED_PARTITIONS`` of them (bounded by the bucket count or the
-    season span), else None."""
-    rows = source.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    return None if len(rows) > MAX_LISTED_PARTITIONS else [tuple(r) for r in rows]
+def touched_values(source: DataFrame, partition_by: Sequence[str]) -> list:
+    """Distinct partition values of ``source``: no more than the table has folders."""
+    return [tuple(r) for r in source.select(*partition_by).distinct().collect()]
 
 
 def in_touched_partitions(target: DataFrame, source: DataFrame,
                           partition_by: Sequence[str], values: list | None = None) -> DataFrame:
-    """Target rows in the partitions the source touches. Listed values become a
-    partition filter on the scan; otherwise a null-safe semi join. A NULL
-    partition value is matched too, so NULL-key rows already stored survive."""
-    if values is None:
-        values = touched_values(source, partition_by)
-    if values is not None:
-        cond = F.lit(False)
-        for v in values:
-            term = F.lit(True)
-            for c, x in zip(partition_by, v):
-                term = term & (F.col(c).isNull() if x is None else F.col(c) == F.lit(x))
-            cond = cond | term
-        return target.where(cond)
+    """Target rows in the partitions the source touches. Values of a single
+    partition column become one filter on the scan; several columns take a
+    null-safe semi join. A NULL partition value is matched too, so NULL-key rows
+    already stored survive."""
+    if len(partition_by) == 1:
+        found = [v for v, in (touched_values(source, partition_by) if values is None else values)]
+        column = F.col(partition_by[0])
+        listed = column.isin([v for v in found if v is not None])
+        return target.where(listed | column.isNull() if None in found else listed)
     parts = source.select(*partition_by).distinct()
     cond = None
     for c in partition_by:
@@ -141,7 +130,8 @@ def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str], schema: T.StructType | None = None,
            unique_source: bool = True, spread_by: Sequence[str] = (),
-           remove: DataFrame | None = None, source_is_materialized: bool = False) -> None:
+           remove: DataFrame | None = None, source_is_materialized: bool = False,
+           replayed_by: str | None = None) -> None:
     """Whole-row upsert.
 
     A stored row whose key equals a source key (``=`` semantics, so a NULL key
@@ -151,7 +141,10 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     source rows for one non-NULL key and leaves the table unchanged; without it
     all source rows of a key replace all stored rows of that key. ``remove``
     lists stored rows (matched on every column, NULL equal to NULL) to drop as
-    well, for rows the source supersedes under another key.
+    well, for rows the source supersedes under another key. ``replayed_by``
+    names the column that tells deliveries apart: source rows with a NULL key
+    part then replace those stored from the same delivery, so loading a delivery
+    again adds nothing.
     """
     schema = schema or source.schema
     source = conform(source, schema)
@@ -170,6 +163,10 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         target = in_touched_partitions(target, source, partition_by, values)
     source_keys = source.where(~has_null(keys)).select(*keys).distinct()
     kept = target.join(source_keys, list(keys), "left_anti")
+    if replayed_by:
+        again = source.where(has_null(keys)).select(F.col(replayed_by).alias("_again")).distinct()
+        kept = kept.join(again, has_null(keys) & kept[replayed_by].eqNullSafe(again["_again"]),
+                         "left_anti")
     if remove is not None:
         gone = conform(remove, schema).alias("r")
         cond = None

@@ -32,7 +32,7 @@ def beat_memberships(results: DataFrame, races: DataFrame) -> DataFrame:
     return r.join(pos, ["race_id", "position"])
 
 
-def driver_beat_rank(results: DataFrame, races: DataFrame, max_rounds: int = 40,
+def driver_beat_rank(results: DataFrame, races: DataFrame,
                      steps_per_round: int = 10, tol: float = 1e-12) -> DataFrame:
     """PageRank-style score: in each race every driver gives weight 1 to each
     driver at the next smaller position (the car that beat it directly);
@@ -50,7 +50,7 @@ def driver_beat_rank(results: DataFrame, races: DataFrame, max_rounds: int = 40,
                     "left")
              .groupBy("driver_id").agg(F.sum(F.coalesce("n_at", F.lit(0))).alias("w")))
     nodes = tables.materialize(out_w)
-    n = nodes.count()
+    n = max(nodes.count(), 1)
     teleport = F.lit((1 - DAMPING) / n)
     y = tables.cut_lineage(nodes.select("driver_id", F.lit(1.0 / n).alias("y")))
 
@@ -66,43 +66,51 @@ def driver_beat_rank(results: DataFrame, races: DataFrame, max_rounds: int = 40,
                 .select("driver_id",
                         (teleport + F.lit(DAMPING) * F.coalesce("inb", F.lit(0.0))).alias("y")))
 
-    for _ in range(max_rounds):
+    before = float("inf")
+    while True:
         nxt = y
         for _ in range(steps_per_round):
             nxt = step(nxt)
         nxt = tables.cut_lineage(nxt)
         delta = (nxt.join(y.withColumnRenamed("y", "old"), "driver_id")
-                 .agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0])
+                 .agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0]) or 0.0
         y = nxt
-        if delta < tol:
+        # The change shrinks every round until only rounding is left.
+        if delta < tol or delta >= before:
             break
+        before = delta
     total = y.agg(F.sum("y")).first()[0]
     rank = F.rank().over(Window.orderBy(F.desc("score")))
     return (y.select("driver_id", (F.col("y") / F.lit(total)).alias("score"))
             .withColumn("score_rank", rank))
 
 
-def teammate_components(results: DataFrame, max_iter: int = 100) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Connected families of drivers linked by sharing a team in a race.
 
     Min-label propagation on the bipartite graph of drivers and (race, team)
     groups: each group takes the smallest label of its drivers, each driver the
-    smallest label of its groups, until nothing changes. The label is then the
-    smallest driver id of the component."""
+    smallest label of its groups, and every label is replaced by that of the
+    driver it names, until nothing changes. The label is then the smallest driver
+    id of the component, and the rounds grow with the logarithm of the longest
+    chain of team-mates."""
     m = tables.materialize(
         results.where(~has_null(["race_id", "driver_id", "constructor_id"]))
         .select("race_id", "constructor_id", "driver_id").distinct())
     label = tables.cut_lineage(m.select("driver_id").distinct()
                                .withColumn("label", F.col("driver_id")))
-    for _ in range(max_iter):
+    while True:
         group_label = (m.join(label, "driver_id").groupBy("race_id", "constructor_id")
                        .agg(F.min("label").alias("g")))
         best = (m.join(group_label, ["race_id", "constructor_id"]).groupBy("driver_id")
                 .agg(F.min("g").alias("g")))
-        new = tables.cut_lineage(
+        lower = tables.cut_lineage(
             label.join(best, "driver_id", "left")
             .select("driver_id", F.col("label").alias("old"),
                     F.least("label", F.coalesce("g", F.col("label"))).alias("label")))
+        named = lower.select(F.col("driver_id").alias("label"), F.col("label").alias("next"))
+        new = tables.cut_lineage(lower.join(named, "label", "left").select(
+            "driver_id", "old", F.least("label", "next").alias("label")))
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         label = new.drop("old")
         if changed == 0:

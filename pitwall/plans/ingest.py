@@ -177,7 +177,8 @@ def upsert_fact_delivery(spark: SparkSession, layout: Layout, dataset: ds.Datase
     # can carry one (result, race) key for two drivers, and both are kept.
     tables.upsert(spark, out, layout.processed_table(dataset.name), dataset.keys, [BUCKET],
                   schema=stored_schema(dataset.name), unique_source=False,
-                  spread_by=list(dataset.keys), source_is_materialized=True)
+                  spread_by=list(dataset.keys), source_is_materialized=True,
+                  replayed_by="file_date")
     return out.drop(BUCKET)
 
 

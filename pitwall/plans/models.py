@@ -163,7 +163,7 @@ def driver_profiles(results: DataFrame, lap_times: DataFrame, pit_stops: DataFra
     r = results.where(F.col("driver_id").isNotNull())
     base = r.groupBy("driver_id").agg(
         F.countDistinct("race_id").alias("starts"),
-        F.avg((F.col("position") == 1).cast("double")).alias("win_rate"),
+        F.avg(F.coalesce(F.col("position") == 1, F.lit(False)).cast("double")).alias("win_rate"),
         F.avg(F.coalesce(F.col("position").between(1, 3), F.lit(False)).cast("double"))
         .alias("podium_rate"),
         F.avg(F.col("position").isNotNull().cast("double")).alias("finish_rate"),

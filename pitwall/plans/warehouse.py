@@ -19,7 +19,7 @@ from pitwall import datasets as ds
 from pitwall.operators import tables
 from pitwall.plans import ingest, marts
 from pitwall.layout import Layout
-from pitwall.sources.files import read_all_deliveries, read_delivery
+from pitwall.sources.files import files_version, read_all_deliveries, read_delivery
 from pitwall.sources.landing import read_landing
 
 
@@ -41,8 +41,10 @@ class Replay:
     @classmethod
     def shared(cls, spark: SparkSession, root: str, data_source: str = "") -> "Replay":
         """The session's warehouse over ``root``: reports reuse its materialized
-        processed tables instead of rebuilding them per report."""
-        key = (id(spark), spark.sparkContext.applicationId, root, data_source)
+        processed tables until a file under ``root`` changes, so a new delivery
+        shows in the next report."""
+        key = (id(spark), spark.sparkContext.applicationId, root, data_source,
+               files_version(spark, root))
         if key not in cls._shared:
             cls._shared[key] = cls(spark, root, data_source)
         return cls._shared[key]
@@ -50,7 +52,8 @@ class Replay:
     @classmethod
     def shared_raw(cls, spark: SparkSession, layout: Layout, data_source: str = "") -> "Replay":
         """As ``shared``, over raw delivery folders."""
-        key = (id(spark), spark.sparkContext.applicationId, layout, data_source)
+        key = (id(spark), spark.sparkContext.applicationId, layout, data_source,
+               files_version(spark, layout.raw))
         if key not in cls._shared:
             cls._shared[key] = cls(spark, None, data_source, raw=layout)
         return cls._shared[key]

@@ -107,3 +107,15 @@ def glob_csv(spark: SparkSession, folder: str, schema: T.StructType,
     """Headerless CSV files of a folder whose names match ``pattern``, as one
     table under the declared schema; other files are ignored."""
     return read_csv(spark, folder, schema=schema, header=False, path_glob=pattern)
+
+
+def files_version(spark: SparkSession, folder: str) -> int:
+    """A number that changes when any file under a folder is added, removed or
+    rewritten, from the names, sizes and times that the file system lists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while listed.hasNext():
+        f = listed.next()
+        seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(seen)))

@@ -155,7 +155,7 @@ def test_weekly_windows_cut_at_sunday_22_utc(spark, landing):
     assert got[104] == "2021-05-02"                      # unparsable time counts as midnight
 
 
-@pytest.mark.parametrize("text,ms", [("1:02.345", 62345), ("58.1", 58100),
+@pytest.mark.parametrize("text,ms", [("1:02.345", 62345), ("58.1", None), ("58.100", 58100),
                                      (" 1:30.000 ", 90000), ("DNF", None), ("", None),
                                      ("\\N", None), (None, None), ("1:2:3.4", None)])
 def test_lap_text_to_ms(spark, text, ms):
