@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import in_slices
+
 # Split pattern published with the rank files: pieces are encoded one by one.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -29,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # so texts can be cut there and their parts encoded one by one.
 PART_START = re.compile(r"(?= [^\s])")
 # Parts whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -100,9 +102,13 @@ class PartEncoder:
                               for p, e in zip(some, encoded, strict=True))
 
     def ids(self, texts: Iterable[str]) -> list[np.ndarray]:
-        parts = [PART_START.split(t) for t in texts]
-        self.learn(parts)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
+        out = []
+        for some in in_slices(texts):
+            parts = [PART_START.split(t) for t in some]
+            self.learn(parts)
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32)
+                    for p in parts]
+        return out
 
     def starts(self, text: str) -> np.ndarray:
         """The code point at which each token starts."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,20 @@ def words_of(text: str | Column) -> Column:
         F.split(trimmed, WHITE_SPACE))
 
 
+def in_slices(texts: Iterable, size: int = 1_000_000) -> Iterator[list]:
+    """Runs of texts with about ``size`` characters or bytes each, so that what is made
+    of them word by word stays small."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared checkpoint folder and
     continue from the stored copy. Later steps then read only the columns they

@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import utf8
+from pitwall.llm.common import in_slices, utf8
 
 # Words whose counts a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 WORD_START = "▁"
 
 
@@ -79,11 +79,13 @@ class PieceCounter:
 
     def count(self, texts: pd.Series) -> tuple[list[int], list[int]]:
         """Words and tokens of each text."""
-        words = [t.split() for t in texts]
-        distinct = set().union(*words)
-        self.learn(distinct)
-        get = self.known.__getitem__
-        return [len(w) for w in words], [sum(map(get, w)) for w in words]
+        sizes, tokens = [], []
+        for some in in_slices(texts):
+            words = [t.split() for t in some]
+            self.learn(set().union(*words))
+            sizes += map(len, words)
+            tokens += [sum(map(self.known.__getitem__, w)) for w in words]
+        return sizes, tokens
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float], key: str = "doc_id",
