@@ -31,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # so texts can be cut there and their parts encoded one by one.
 PART_START = re.compile(r"(?= [^\s])")
 # Parts whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PARTS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -95,15 +95,15 @@ class PartEncoder:
         if len(self.known) + len(new) > REMEMBERED_PARTS:
             self.known.clear()
             new = list(set().union(*parts))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
+        for i in range(0, len(new), 1_000):
+            some = new[i:i + 1_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((p, array("i", e.ids).tobytes())
                               for p, e in zip(some, encoded, strict=True))
 
     def ids(self, texts: Iterable[str]) -> list[np.ndarray]:
         out = []
-        for some in in_slices(texts):
+        for some in in_slices(texts, 100_000):
             parts = [PART_START.split(t) for t in some]
             self.learn(parts)
             out += [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32)

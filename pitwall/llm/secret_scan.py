@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import in_slices
+
 # Pattern kinds, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
 MARKOV_KIND = "random"
@@ -95,12 +97,13 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in batches:
-            values = [t[value:end] for t in batch["text"]
-                      for _, _, end, value in pattern_spans(t)]
-            total[1] += pair_counts("\n".join(values).encode())
-            body = "\n".join(batch["text"])
-            others = LONG_RUN.findall(body) + [v for v in values if len(v) < MIN_LENGTH]
-            total[0] += pair_counts(body.encode()) - pair_counts("\n".join(others).encode())
+            for texts in in_slices(batch["text"]):
+                values = [t[value:end] for t in texts for _, _, end, value in pattern_spans(t)]
+                total[1] += pair_counts("\n".join(values).encode())
+                body = "\n".join(texts)
+                others = LONG_RUN.findall(body) + [v for v in values if len(v) < MIN_LENGTH]
+                total[0] += (pair_counts(body.encode())
+                             - pair_counts("\n".join(others).encode()))
         label, pair = np.nonzero(total)
         yield pd.DataFrame({"label": label, "pair": pair, "n": total[label, pair]})
 
