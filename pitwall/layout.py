@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 # Default partition layout: facts are keyed by race, so their partition value
 # must be a function of race_id; a coarse bucket keeps the directory count flat
 # however many races there are.
-DEFAULT_RACE_BUCKETS = 64
+DEFAULT_RACES_PER_BUCKET = 100
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Layout:
     processed: str
     presentation: str
     raw_pattern: str = "{root}/{file_date}/{file}"
-    race_buckets: int = DEFAULT_RACE_BUCKETS
+    races_per_bucket: int = DEFAULT_RACES_PER_BUCKET
 
     @classmethod
     def under(cls, root: str, **kw) -> "Layout":

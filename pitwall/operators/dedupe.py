@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _ROW = "__row"
 _ORD = "__ord"
+_OWN = "__own"
 
 
 def _nulls_last_key(columns: Sequence[str]) -> Column:
@@ -48,10 +49,10 @@ def has_null(keys: Sequence[str]) -> Column:
 def first_per_key_keep_null(df: DataFrame, keys: Sequence[str],
                             order: Sequence[str]) -> DataFrame:
     """``first_per_group`` for rows whose key is complete; rows with a NULL key
-    part are all kept unchanged. The NULL branch is a pushed-down ``IS NULL``
-    scan that row-group statistics mostly skip."""
-    complete = first_per_group(df.where(~has_null(keys)), keys, order)
-    return complete.unionByName(df.where(has_null(keys)))
+    part are all kept unchanged, each as a group of its own, so that the input is
+    read once."""
+    own = F.when(has_null(keys), F.monotonically_increasing_id())
+    return first_per_group(df.withColumn(_OWN, own), [*keys, _OWN], order).drop(_OWN)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

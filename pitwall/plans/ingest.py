@@ -82,8 +82,10 @@ def stored_schema(name: str, layout_buckets: bool = True) -> T.StructType:
     return s
 
 
-def race_bucket(race_id_col: str, buckets: int):
-    return F.pmod(F.col(race_id_col), F.lit(buckets)).cast("int")
+def race_bucket(race_id_col: str, races_per_bucket: int):
+    """Partition of a race: races with neighbouring ids share one, so that a weekly
+    delivery touches few partitions however many races there are."""
+    return F.floor(F.col(race_id_col) / races_per_bucket).cast("int")
 
 
 # ---------------------------------------------------------------- transforms
@@ -172,7 +174,7 @@ def upsert_fact_delivery(spark: SparkSession, layout: Layout, dataset: ds.Datase
     the rows written, in processed columns, for the jobs that follow."""
     collapsed = collapse_delivery(delivery, dataset)
     out = tables.materialize(to_processed(collapsed, dataset, data_source, None, now)
-                             .withColumn(BUCKET, race_bucket("race_id", layout.race_buckets)))
+                             .withColumn(BUCKET, race_bucket("race_id", layout.races_per_bucket)))
     # All source rows of a key replace all stored rows of it: a results delivery
     # can carry one (result, race) key for two drivers, and both are kept.
     tables.upsert(spark, out, layout.processed_table(dataset.name), dataset.keys, [BUCKET],

@@ -117,6 +117,10 @@ def retirement_risk_model(results: DataFrame, races: DataFrame, last_train_year:
     return _fit_and_score(train, test, ["grid_slot", "pit_lane", "season", *rates], "retired")
 
 
+# A circuit's ratio counts as much as that of its stage once it has this many laps.
+STAGE_LAPS = 200
+
+
 def _lap_stage(lap: F.Column) -> F.Column:
     """Opening lap, early laps and the rest behave differently."""
     return F.when(lap <= 1, 1).when(lap <= 5, 2).otherwise(3)
@@ -127,7 +131,7 @@ def lap_time_model(lap_times: DataFrame, qualifying: DataFrame, races: DataFrame
     """Lap time of each test lap: the car's qualifying pace (its own best time,
     else the race's median qualifying time) times the typical ratio of lap
     time to that pace, learned on training seasons per lap stage and circuit
-    (falling back to the stage alone)."""
+    and pulled toward the stage's own ratio where a circuit has few laps."""
     q = qualifying_features(qualifying)
     laps = (lap_times.where(~has_null(["race_id", "driver_id", "lap"]))
             .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
@@ -141,12 +145,13 @@ def lap_time_model(lap_times: DataFrame, qualifying: DataFrame, races: DataFrame
     by_stage = train.groupBy("stage").agg(F.percentile_approx(ratio, 0.5, 10000).alias("r_s"))
     by_circuit = (train.groupBy("stage", "circuit_id")
                   .agg(F.percentile_approx(ratio, 0.5, 10000).alias("r_c"),
-                       F.count(F.lit(1)).alias("n_c"))
-                  .where(F.col("n_c") >= 200))
+                       F.count(F.lit(1)).alias("n_c")))
     test = laps.where((F.col("race_year") >= first_test_year)
                       & F.col("milliseconds").isNotNull())
     scored = (test.join(by_stage, "stage", "left").join(by_circuit, ["stage", "circuit_id"], "left")
-              .withColumn("r", F.coalesce("r_c", "r_s")))
+              .withColumn("r", F.coalesce(
+                  (F.col("r_c") * F.col("n_c") + F.col("r_s") * STAGE_LAPS)
+                  / (F.col("n_c") + STAGE_LAPS), "r_s")))
     fallback = F.lit(1.0) * F.col("q_median_ms")
     return scored.select("race_id", "driver_id", "lap",
                          F.coalesce(F.col("pace") * F.col("r"), fallback * F.col("r_s"))

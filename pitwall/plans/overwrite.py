@@ -25,7 +25,7 @@ def overwrite_race_partitions(spark: SparkSession, layout: Layout, delivery: Dat
     """Replace the stored rows of every race in ``delivery`` (raw results rows
     with ``file_date``) by the delivery's rows; a NULL race id counts as one race."""
     rows = (ingest.to_processed(delivery, ds.RESULTS, data_source, None, now)
-            .withColumn(ingest.BUCKET, ingest.race_bucket("race_id", layout.race_buckets)))
+            .withColumn(ingest.BUCKET, ingest.race_bucket("race_id", layout.races_per_bucket)))
     path = layout.processed_table(TABLE)
     schema = ingest.stored_schema("results")
     if not tables.table_exists(spark, path):

@@ -8,7 +8,7 @@ field. After the race R moves by K * (S - E).
 A driver's ratings form a chain over its own races, which a grouped map walks
 per driver (a career is a bounded group). The field means couple drivers;
 they are taken from the previous pass, starting from everyone at the base
-rating, and a few passes settle them. Each pass is one join, one grouped
+rating, and passes repeat until no rating moves any more. Each pass is one join, one grouped
 aggregate per race and one grouped map per driver.
 """
 
@@ -22,7 +22,8 @@ from pitwall.operators import tables
 
 BASE_RATING = 1500.0
 K_FACTOR = 32.0
-PASSES = 3
+# Passes end when no rating moves by more than this.
+TOLERANCE = 0.001
 
 _PASS_SCHEMA = ("driver_id long, race_id long, race_date date, pre double, post double, "
                 "score double")
@@ -64,12 +65,11 @@ def _walker(base: float, k: float):
     return walk
 
 
-def rating_history(results: DataFrame, races_raw: DataFrame, passes: int = PASSES) -> DataFrame:
+def rating_history(results: DataFrame, races_raw: DataFrame) -> DataFrame:
     """Every driver's rating before and after each race."""
     scores = tables.materialize(race_scores(results, races_raw))
     pre = scores.select("race_id", "driver_id", F.lit(BASE_RATING).alias("pre"))
-    history = None
-    for _ in range(passes):
+    while True:
         fields = (scores.join(pre, ["race_id", "driver_id"])
                   .groupBy("race_id").agg(F.sum("pre").alias("total"),
                                           F.count(F.lit(1)).alias("m")))
@@ -79,8 +79,12 @@ def rating_history(results: DataFrame, races_raw: DataFrame, passes: int = PASSE
         history = tables.cut_lineage(
             rows.groupBy("driver_id").applyInPandas(_walker(BASE_RATING, K_FACTOR),
                                                     _PASS_SCHEMA))
-        pre = history.select("race_id", "driver_id", "pre")
-    return history
+        after = history.select("race_id", "driver_id", "pre")
+        moved = (after.join(pre.withColumnRenamed("pre", "old"), ["race_id", "driver_id"])
+                 .agg(F.max(F.abs(F.col("pre") - F.col("old")))).first()[0])
+        if (moved or 0.0) <= TOLERANCE:
+            return history
+        pre = after
 
 
 def driver_elo_rating(results: DataFrame, races_raw: DataFrame) -> DataFrame:

@@ -67,18 +67,20 @@ def test_style_clusters_cover_every_driver(spark, sf01):
     assert out["cluster"].between(0, 3).all()
 
 
-def test_rating_walk_matches_plain_loop(spark, sf001):
+def test_ratings_match_a_race_by_race_loop(spark, sf001):
     r = Replay.shared(spark, sf001)
     scores = ratings.race_scores(r.processed("results"), r.raw("races")).toPandas()
-    hist = ratings.rating_history(r.processed("results"), r.raw("races"), passes=1).toPandas()
-    # With one pass every field mean is the base rating: a plain loop per driver.
-    for d, g in scores.sort_values(["race_date", "race_id"]).groupby("driver_id"):
-        rating = ratings.BASE_RATING
-        h = hist[hist.driver_id == d].sort_values(["race_date", "race_id"])
-        for (_, row), post in zip(g.iterrows(), h["post"]):
-            expected = 1 / (1 + 10 ** ((ratings.BASE_RATING - rating) / 400))
-            rating += ratings.K_FACTOR * (row["score"] - expected)
-            assert abs(rating - post) < 1e-9
+    hist = ratings.rating_history(r.processed("results"), r.raw("races")).toPandas()
+    found = hist.set_index(["race_id", "driver_id"])["post"]
+    rating = {}
+    for (_, race), field in scores.sort_values("driver_id").groupby(
+            ["race_date", "race_id"], dropna=False):
+        before = {d: rating.get(d, ratings.BASE_RATING) for d in field["driver_id"]}
+        for d, score in zip(field["driver_id"], field["score"], strict=True):
+            others = (sum(before.values()) - before[d]) / (len(before) - 1)
+            expected = 1 / (1 + 10 ** ((others - before[d]) / 400))
+            rating[d] = before[d] + ratings.K_FACTOR * (score - expected)
+            assert abs(found[race, d] - rating[d]) < 0.01
 
 
 def test_elo_rating_one_row_per_driver(spark, sf01):

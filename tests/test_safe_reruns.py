@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pitwall import datasets as ds
 from pitwall import reports
 from pitwall.functions.columns import lap_text_to_ms
+from pitwall.layout import Layout
 from pitwall.operators import tables
-from pitwall.plans import graph, models
+from pitwall.plans import graph, ingest, models
+from pitwall.streaming.ingest import apply_fact_batch
 
 
 def test_replayed_delivery_adds_nothing(spark, scratch):
@@ -78,3 +81,32 @@ def test_new_delivery_shows_in_the_next_report(spark, sf001, scratch):
     new.write.mode("append").parquet(f"{root}/results.parquet")
     after = reports.ingest_results(spark, root).count()
     assert after == before + 1
+
+
+def test_streamed_batches_can_repeat_and_come_late(spark, scratch):
+    layout = Layout.under(f"{scratch}/streamed")
+    columns = "raceId long, driverId long, lap int, position int, time string, " \
+              "milliseconds int, file_date string"
+    old = spark.createDataFrame([(1, 7, 1, 1, "1:30.000", 90000, "2021-03-21"),
+                                 (1, 7, 2, 1, "1:29.000", 89000, "2021-03-21"),
+                                 (1, 7, None, 1, "1:31.000", 91000, "2021-03-21")], columns)
+    new = spark.createDataFrame([(1, 7, 1, 1, "1:30.500", 90500, "2021-03-28")], columns)
+    for batch in (old, old, new, old, new):
+        apply_fact_batch(spark, layout, ds.LAP_TIMES, batch)
+    got = ingest.read_processed(spark, layout, "lap_times").select("lap", "milliseconds").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 90500), (2, 89000), (None, 91000)]
+
+
+def test_few_laps_at_a_circuit_move_its_ratio_a_little(spark):
+    # Circuit 1 has one training lap at twice the qualifying pace, circuit 2 has 999 at 1.0.
+    races = spark.createDataFrame([(1, 2015, 1), (2, 2015, 2), (3, 2016, 1)],
+                                  "race_id long, race_year int, circuit_id long")
+    laps = spark.range(10, 1009).selectExpr("2L as race_id", "7L as driver_id",
+                                            "int(id) as lap", "90000 as milliseconds")
+    laps = laps.union(spark.createDataFrame([(1, 7, 9, 180000), (3, 7, 9, 90000)], laps.schema))
+    qualifying = spark.createDataFrame(
+        [(i, 7, 1, "1:30.000") for i in (1, 2, 3)],
+        "race_id long, driver_id long, position int, q1 string").selectExpr(
+        "race_id as qualify_id", "*", "string(null) as q2", "string(null) as q3")
+    predicted = models.lap_time_model(laps, qualifying, races).first()["predicted_ms"]
+    assert abs(predicted - 90000 * (2 + 200) / 201) < 1

@@ -91,7 +91,7 @@ def test_merge_driver_snapshots(spark, sf01):
 
 
 def test_race_partition_overwrite_matches_replay(spark, sf001, scratch):
-    layout = Layout.under(tempfile.mkdtemp(dir=scratch), race_buckets=4)
+    layout = Layout.under(tempfile.mkdtemp(dir=scratch), races_per_bucket=300)
     raw = Replay(spark, sf001).raw("results")
     labels = sorted(r.file_date for r in raw.select("file_date").distinct().collect())
     for label in labels:
