@@ -9,7 +9,7 @@ touches and keeps, inside them, the rows of races it does not carry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import datasets as ds
@@ -43,8 +43,9 @@ def replay_race_partitions(raw_all: DataFrame, data_source: str = "", now=None)
     """Final table after overwriting race partitions delivery by delivery, in one
     pass: for each race id (NULL as one value) every row of the latest delivery
     containing it."""
-    latest = F.max("file_date").over(Window.partitionBy("raceId"))
-    kept = raw_all.withColumn("__l", latest).where(F.col("file_date") == F.col("__l")).drop("__l")
+    latest = raw_all.groupBy(F.col("raceId").alias("__race")).agg(F.max("file_date").alias("__l"))
+    kept = raw_all.join(latest, F.col("raceId").eqNullSafe(F.col("__race"))
+                        & (F.col("file_date") == F.col("__l")), "left_semi")
     return ingest.to_processed(kept, ds.RESULTS, data_source, None, now)
 
 
