@@ -4,7 +4,9 @@ E-mail addresses, payment cards, IPv4 addresses, phone numbers and names of
 persons are replaced by made-up ones of the same type and format. A secret key
 decides the replacement: the same entity gets the same surrogate in every
 document, whatever its spelling (case, spaces and brackets), and two entities
-never share one. Given names keep their gender and script.
+never share one. Given names keep their gender and script. Every word of a surname
+has a surrogate of its own, so a person keeps it with and without title or second
+surname.
 
 Odd input: NULL texts stay NULL, texts without personal data stay as they are.
 Rows with one key may repeat. A NULL key is treated as one key of its own.
@@ -28,6 +30,9 @@ GIVEN_NAMES = (
     "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
     "Иван Алексей Сергей Дмитрий Андрей Михаил Николай Владимир",
 )
+# Initials are replaced like given names.
+INITIALS = tuple(" ".join(f"{letter}." for letter in letters) for letters in (
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"))
 # Syllables from which surnames are made.
 LATIN = "ba ber cor dan del fer gor han kel lan mar mon nor pal ren ros sal tan ver wil".split()
 CYRILLIC = "ба бе вор дан дел гор кал лан мар мон нор пал рен рос сал тан вер вил зор лев".split()
@@ -36,18 +41,30 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-TITLES = r"(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señora?)\.?"
-NAME = rf"(?:{TITLES}|{'|'.join(' '.join(GIVEN_NAMES).split())}) \p{{Lu}}\p{{Ll}}+"
+TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\.?"
+INITIAL = r"\p{Lu}\."
+# One word of a surname: McDonald, O'Brien, Schmidt-Meyer, d'Estaing.
+SURNAME = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
+PARTICLE = (r"(?:(?:von|van|de|del|della|di|da|dos|du|ten|ter|bin|ibn) "
+            r"(?:(?:der|den|dem|la|las|los|le) )?)")
+GIVEN = rf"(?:{'|'.join(' '.join(GIVEN_NAMES).split())})"
+FIRST = rf"(?:{GIVEN}(?:-{SURNAME})?|{INITIAL})"
+# After a title or a known given name, up to three capitalised words belong to the name:
+# given names that are not in the list and double surnames.
+NAME = (rf"(?=\p{{Lu}})(?:(?:{TITLES} )+|(?={GIVEN}[ -]){FIRST} )(?:{FIRST} )*"
+        rf"(?:{PARTICLE}?(?:{SURNAME}|{INITIAL}) ){{0,2}}{PARTICLE}?{SURNAME}")
+# Words of a name that are no surname unless they end it.
+NO_SURNAME = rf"^(?:{TITLES}|{INITIAL}|{GIVEN}|\p{{Ll}}+)$"
 ENTITY = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
           rf"|(?<![\w.+-])(?:{CARD}|{ADDRESS}|{PHONE}|\+{PHONE})(?![\w-]|\.\d)"
-          rf"|(?<!\p{{L}}){NAME}(?!\p{{L}})")
+          rf"|(?<!\p{{L}}){NAME}(?![\p{{L}}\p{{M}}])")
 
 
 def given_name_swaps(key: str) -> dict[str, str]:
-    """Every given name with its surrogate: the next one of its row in an order that
+    """Every given name and initial with its surrogate: the next one of its row in an order that
     the key decides, so no two names share one and none stays."""
     swaps = {}
-    for row in GIVEN_NAMES:
+    for row in GIVEN_NAMES + INITIALS:
         names = sorted(row.split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
         swaps |= dict(zip(names, names[1:] + names[:1], strict=True))
     return swaps
@@ -57,16 +74,29 @@ def kind_of(entity: Column) -> Column:
     """Type of an entity, from its shape."""
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^{ADDRESS}$"), "address")
-            .when(entity.rlike(r"\p{L}"), "surname").when(digits >= 13, "card").otherwise("phone"))
+            .when(entity.rlike(r"\p{L}"), "surname")
+            .when(digits >= 13, "card").otherwise("phone"))
+
+
+def is_surname(word: Column, at: Column, words: Column) -> Column:
+    """Whether a word of a person's name, the at-th from 0, is (part of) the surname."""
+    return (at == F.size(words) - 1) | ~word.rlike(NO_SURNAME)
+
+
+def parts(entity: Column) -> Column:
+    """What of an entity gets surrogates: each word of a surname, or else all of it."""
+    words = F.split(entity, " ")
+    return F.when(kind_of(entity) == "surname", F.filter(
+        words, lambda w, i: is_surname(w, i, words))).otherwise(F.array(entity))
 
 
 def canonical(entity: Column) -> Column:
-    """What all spellings of one entity share: an e-mail address in lower case, the
-    surname, a card's digits, a phone number's last ten digits."""
+    """What all spellings of one entity share: an e-mail address or surname in lower
+    case, a card's digits, a phone number's last ten digits."""
     digits = F.regexp_replace(entity, r"\D", "")
     kind = kind_of(entity)
     return (F.when(kind == "email", F.lower(entity)).when(kind == "address", entity)
-            .when(kind == "surname", F.regexp_extract(entity, r"\p{L}+$", 0))
+            .when(kind == "surname", F.lower(F.translate(entity, "’", "'")))
             .when(kind == "card", digits).otherwise(F.substring(digits, -10, 10)))
 
 
@@ -102,10 +132,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     total = F.aggregate(F.transform(F.split(body, ""), doubled), F.lit(0), lambda a, b: a + b)
     card = F.concat(body, ((10 - total % 10) % 10).cast("string"))
     # Later attempts add syllables, so there is always a free surname.
-    surname = F.initcap(F.array_join(F.transform(
+    surname = F.array_join(F.transform(
         F.sequence(F.lit(0), F.least(attempt, F.lit(20)) + 3), lambda i: F.when(
             value.rlike(r"\p{IsCyrillic}"), F.get(F.array(*map(F.lit, CYRILLIC)), draw(i * 2, 20)))
-        .otherwise(F.get(F.array(*map(F.lit, LATIN)), draw(i * 2, 20)))), ""))
+        .otherwise(F.get(F.array(*map(F.lit, LATIN)), draw(i * 2, 20)))), "")
     return (F.when(kind == "email", email).when(kind == "address", octets)
             .when(kind == "card", card).when(kind == "surname", surname).otherwise(same_shape))
 
@@ -135,8 +165,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def render(entity: Column, replacement: Column, swaps: Column) -> Column:
-    """A surrogate in the format of the entity it stands for."""
+def render(entity: Column, replacement: Column) -> Column:
+    """A surrogate in the format of the entity, or part of one, that it stands for."""
     kind = kind_of(entity)
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     skipped = digits - F.length(replacement)  # a phone number's country code stays
@@ -146,12 +176,10 @@ def render(entity: Column, replacement: Column, swaps: Column) -> Column:
         return F.when(c.rlike("[0-9]") & (place > 0), F.substr(replacement, place, F.lit(1))
                       ).otherwise(c)
 
-    first = F.regexp_extract(entity, r"^\S+", 0)
-    return (F.when(kind == "email", F.when(entity == F.upper(entity), F.upper(replacement))
-                   .otherwise(replacement))
-            .when(kind == "address", replacement)
-            .when(kind == "surname",
-                  F.concat_ws(" ", F.coalesce(F.try_element_at(swaps, first), first), replacement))
+    upper = entity == F.upper(entity)
+    return (F.when(kind.isin("email", "surname") & upper, F.upper(replacement))
+            .when(kind == "surname", F.initcap(replacement))
+            .when(kind.isin("email", "address"), replacement)
             .otherwise(F.array_join(F.transform(F.split(entity, ""), refill), "")))
 
 
@@ -162,24 +190,33 @@ def replace_private_data(docs: DataFrame, secret: str, key: str = "doc_id",
     ``secret`` is the key of the replacement; who does not know it cannot trace a
     surrogate back.
     """
-    swaps = F.create_map(*[F.lit(x) for pair in given_name_swaps(secret).items() for x in pair])
+    given = F.create_map(*[F.lit(x) for pair in given_name_swaps(secret).items() for x in pair])
     pattern = F.lit(ENTITY)
     base = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     found = stored(
         base.select("doc_id", F.explode(F.array_distinct(
             F.regexp_extract_all(F.col("text"), pattern, 0))).alias("entity"))
+        .select("doc_id", F.explode(parts(F.col("entity"))).alias("entity")).distinct()
         .select("doc_id", "entity", kind_of(F.col("entity")).alias("kind"),
                 canonical(F.col("entity")).alias("value")), "found")
     named = found.join(assign_surrogates(found, secret), ["kind", "value"])
     by_document = (named.select("doc_id", F.struct("entity", render(
-        F.col("entity"), F.col("surrogate"), swaps).alias("replacement")).alias("swap"))
+        F.col("entity"), F.col("surrogate")).alias("replacement")).alias("swap"))
         .groupBy("doc_id").agg(F.map_from_entries(F.collect_set("swap")).alias("swaps")))
     entities = F.regexp_extract_all(F.col("text"), pattern, 0)
     gaps = F.split(F.col("text"), ENTITY, -1)
+
+    def replaced(entity: Column) -> Column:
+        words = F.split(entity, " ")
+        name = F.array_join(F.transform(words, lambda w, i: F.when(
+            is_surname(w, i, words), F.element_at("swaps", w)).otherwise(
+            F.coalesce(F.try_element_at(given, w), w))), " ")
+        return F.when(kind_of(entity) == "surname", name).otherwise(F.element_at("swaps", entity))
+
     return (base.join(by_document.withColumnRenamed("doc_id", "of"),
                       base["doc_id"].eqNullSafe(F.col("of")), "left")
             .select("doc_id", F.when(F.col("swaps").isNull(), F.col("text")).otherwise(
                 F.array_join(F.zip_with(gaps, entities, lambda gap, e: F.concat(
-                    gap, F.coalesce(F.element_at("swaps", e), F.lit("")))), "")).alias("text"),
+                    gap, F.coalesce(replaced(e), F.lit("")))), "")).alias("text"),
                     F.when(F.col("swaps").isNull(), 0).otherwise(F.size(entities)).cast("long")
                     .alias("n_entities")))
