@@ -38,9 +38,14 @@ LATIN = "ba ber cor dan del fer gor han kel lan mar mon nor pal ren ros sal tan
 CYRILLIC = "ба бе вор дан дел гор кал лан мар мон нор пал рен рос сал тан вер вил зор лев".split()
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
+CARD = r"(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]?\d{6}[ -]?\d{4,5})"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+# Three, three and four digits; pairs or an area code after a zero; and after a plus
+# sign 8 to 15 digits in any groups, the last of two digits at least.
+PHONE = (r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+         r"|0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{1,3}[ /-]\d{6,8}"
+         r"|\+\d(?:[ ./()-]{0,2}\d){7,14}(?<=\d\d))")
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\.?"
 INITIAL = r"\p{Lu}\."
 # One word of a surname: McDonald, O'Brien, Schmidt-Meyer, d'Estaing.
@@ -56,7 +61,7 @@ NAME = (rf"(?=\p{{Lu}})(?:(?:{TITLES} )+|(?={GIVEN}[ -]){FIRST} )(?:{FIRST} )*"
 # Words of a name that are no surname unless they end it.
 NO_SURNAME = rf"^(?:{TITLES}|{INITIAL}|{GIVEN}|\p{{Ll}}+)$"
 ENTITY = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
-          rf"|(?<![\w.+-])(?:{CARD}|{ADDRESS}|{PHONE}|\+{PHONE})(?![\w-]|\.\d)"
+          rf"|(?<![\w.+-])(?:{CARD}|{ADDRESS}|{PHONE})(?![\w-]|\.\d)"
           rf"|(?<!\p{{L}}){NAME}(?![\p{{L}}\p{{M}}])")
 
 
@@ -75,7 +80,7 @@ def kind_of(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (F.when(entity.contains("@"), "email").when(entity.rlike(rf"^{ADDRESS}$"), "address")
             .when(entity.rlike(r"\p{L}"), "surname")
-            .when(digits >= 13, "card").otherwise("phone"))
+            .when((digits >= 13) & ~entity.startswith("+"), "card").otherwise("phone"))
 
 
 def is_surname(word: Column, at: Column, words: Column) -> Column:
@@ -92,12 +97,13 @@ def parts(entity: Column) -> Column:
 
 def canonical(entity: Column) -> Column:
     """What all spellings of one entity share: an e-mail address or surname in lower
-    case, a card's digits, a phone number's last ten digits."""
+    case, a card's digits, a phone number's digits without country code and first zero."""
     digits = F.regexp_replace(entity, r"\D", "")
     kind = kind_of(entity)
     return (F.when(kind == "email", F.lower(entity)).when(kind == "address", entity)
             .when(kind == "surname", F.lower(F.translate(entity, "’", "'")))
-            .when(kind == "card", digits).otherwise(F.substring(digits, -10, 10)))
+            .when(kind == "card", digits).otherwise(F.regexp_replace(F.regexp_replace(
+                F.regexp_replace(entity, COUNTRY_CODE, ""), r"\D", ""), "^0", "")))
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
