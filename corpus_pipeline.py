@@ -42,9 +42,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated towards the target weights; each is kept at least once."""
+    """Documents repeated until all domains reach their target weights; each is kept at
+    least once."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return source_mixing.mix_documents(docs, labels, queries.TARGET_WEIGHTS, total_factor=1.2)
+    return source_mixing.mix_documents(docs, labels, queries.TARGET_WEIGHTS)
 
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -119,13 +119,28 @@ def domain_probabilities(text: str | Column, classifier: DomainClassifier) -> Co
     return run(utf8(text))
 
 
+def least_total(metric: np.ndarray, words: np.ndarray, shares: np.ndarray,
+                min_rate: float) -> float:
+    """The smallest total, as a multiple of the words there are, at which documents of
+    no domain need a rate below min_rate for all domains to reach their shares.
+
+    A domain that no rates could bring to its share does not raise the total.
+    """
+    # A document of one domain alone gets the rate total * gain - loss.
+    gain = metric @ shares * words.sum()
+    loss = metric @ words - 1
+    possible = gain > 0
+    return max(1.0, min_rate, *((min_rate + loss[possible]) / gain[possible]))
+
+
 def solve(soft: DataFrame, classifier: DomainClassifier, targets: dict[str, float],
-          total_factor: float = 1.0, min_rate: float = 0.0, tolerance: float = 1e-4) -> Mixture:
+          total_factor: float | None = 1.0, min_rate: float = 0.0, tolerance: float = 1e-4) -> Mixture:
     """Find the gradient steps that bring expected words per domain to the targets.
 
     soft: n_words and posteriors of every document. targets: weights of the
     domains, scaled to a sum of one; the total to reach is total_factor times the
-    words there are. Each step lowers the squared distance, measured in the
+    words there are, or with None the least at which min_rate keeps no domain above its
+    target. Each step lowers the squared distance, measured in the
     metric in which an unclipped step would reach the target at once; steps end
     when one lowers it by less than ``tolerance`` of the words squared.
     """
@@ -157,8 +172,11 @@ def solve(soft: DataFrame, classifier: DomainClassifier, targets: dict[str, floa
     if not words:
         return Mixture(classifier, steps, min_rate)
     weights = np.array([targets.get(d, 0.0) for d in classifier.domains])
-    goal = weights / weights.sum() * words * total_factor
+    shares = weights / weights.sum()
     metric = np.linalg.inv(overlap / words + 1e-6 * np.eye(k)) / words
+    if total_factor is None:
+        total_factor = least_total(metric, reached, shares, min_rate)
+    goal = shares * words * total_factor
     before = np.inf
     while True:
         gap = reached - goal
@@ -210,10 +228,10 @@ def rate_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                  total_factor: float, key: str = "doc_id", text: str = "text",
+                  total_factor: float | None = None, key: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> DataFrame:
     """The documents, each repeated by its rate but kept at least once, with their
-    own columns."""
+    own columns. Without total_factor the result is as long as the targets need."""
     domains = tuple(sorted(targets))
     classifier = train(labelled_domains(docs, labels, F.concat_ws("-", lang, "quality"), key, text),
                        domains)
