@@ -6,7 +6,8 @@ of random strings and one of ordinary identifiers, judge every other long run
 of key characters: a run whose log-likelihood ratio reaches a threshold is a
 secret as well. Both models are trained from labelled samples: what the
 patterns match is random, short runs outside them are ordinary. Long runs are left
-out, so that a secret that is copied many times can't teach that it is ordinary.
+out, so that no secret can teach that it is ordinary. How identifiers join their words
+is therefore part of the ordinary model from the start.
 
 Odd input: NULL and empty texts have no spans. Repeated rows are scanned each
 on its own. An empty table trains a model of even chances, and other columns
@@ -43,6 +44,10 @@ RANDOM_FORMATS = ("0123456789abcdef", "0123456789ABCDEF", ALPHABET[:62], ALPHABE
                   ALPHABET[:62] + "_-")
 MIN_LENGTH = 16
 LONG_RUN = re.compile(f"[{ALPHABET}]{{{MIN_LENGTH},}}")
+SEPARATORS = "+/_=-"
+# Chance that an ordinary identifier joins words at a place, whatever the texts hold: with
+# a separator or capital after other characters, with a new word after a separator.
+JOINT = np.array([0.5 if c in SEPARATORS else 0.1 for c in ALPHABET])[:, None]
 SIZE = len(ALPHABET)
 CODES = np.full(256, SIZE, np.int64)  # SIZE stands for every other byte
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(SIZE)
@@ -88,6 +93,18 @@ class SecretModel:
         return np.add.reduceat(steps, starts)
 
 
+def joints(single: np.ndarray) -> np.ndarray:
+    """P(next | previous) where words of an identifier are joined, given how often each
+    character occurs."""
+    separators, capitals = [ALPHABET.index(c) for c in SEPARATORS], slice(0, 26)
+    chance = np.zeros((SIZE, SIZE))
+    chance[:, separators] = 0.5 / len(separators)
+    chance[:, capitals] = 0.5 / 26
+    chance[separators] = 0.5 * single / single.sum()
+    chance[separators, separators] += 0.5
+    return chance
+
+
 def train(docs: DataFrame, text: str = "text") -> SecretModel:
     """Fit both Markov models on all texts.
 
@@ -123,7 +140,8 @@ def train(docs: DataFrame, text: str = "text") -> SecretModel:
     single = counts[0].sum(axis=0) + 0.5
     ordinary = counts[0] + 5 * single / single.sum()
     chance = [m / m.sum(axis=1, keepdims=True) for m in (random, ordinary)]
-    return SecretModel(np.log(chance[0]) - np.log(chance[1]))
+    joined = (1 - JOINT) * chance[1] + JOINT * joints(single)
+    return SecretModel(np.log(chance[0]) - np.log(joined))
 
 
 def secret_spans(text: str | Column, model: SecretModel, min_log_ratio: float = 12.0) -> Column:
