@@ -110,10 +110,21 @@ class PartEncoder:
                     for p in parts]
         return out
 
-    def starts(self, text: str) -> np.ndarray:
-        """The code point at which each token starts."""
-        encoded = self.tokenizer.encode(text, add_special_tokens=False)
-        return np.array([a for a, _ in encoded.offsets], np.int32)
+
+def token_characters(ranks: dict[bytes, int]) -> np.ndarray:
+    """For each token id, how many characters begin in the token and whether it starts
+    inside one."""
+    found = np.zeros((max(ranks.values(), default=-1) + 1, 2), np.int32)
+    for token, i in ranks.items():
+        inside = [b & 0xC0 == 0x80 for b in token]
+        found[i] = len(token) - sum(inside), inside[0]
+    return found
+
+
+def token_starts(ids: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """The code point at which each token starts."""
+    begun, inside = characters[ids].T
+    return (np.cumsum(begun) - begun - inside).astype(np.int32)
 
 
 def encode(text: str | Column, ranks: dict[bytes, int], spark: SparkSession,
@@ -122,11 +133,13 @@ def encode(text: str | Column, ranks: dict[bytes, int], spark: SparkSession,
     point where it starts (tokens that share one split character share its
     place). Without offsets, ``starts`` is NULL."""
     encoder = spark.sparkContext.broadcast(PartEncoder(tokenizer_text(ranks)))
+    characters = token_characters(ranks) if offsets else None
 
     @F.pandas_udf("struct<ids:array<int>,starts:array<int>>")
     def run(texts: pd.Series) -> pd.DataFrame:
-        starts = [encoder.value.starts(t) if offsets else None for t in texts]
-        return pd.DataFrame({"ids": pd.Series(encoder.value.ids(texts), dtype=object),
+        ids = encoder.value.ids(texts)
+        starts = [token_starts(i, characters) if offsets else None for i in ids]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                              "starts": pd.Series(starts, dtype=object)})
 
     column = F.col(text) if isinstance(text, str) else text
@@ -151,13 +164,14 @@ def decode(ids: str | Column, ranks: dict[bytes, int], spark: SparkSession) -> C
 
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """Token count of every document with digests of its ids and of the text that
-    those ids decode to."""
+    """Token count of every document with digests of its ids, of the text that those
+    ids decode to and of the places where its tokens start."""
     spark = docs.sparkSession
     ranks = read_ranks(ranks_path)
-    ids = docs.select(F.col(key).alias("doc_id"),
-                      encode(text, ranks, spark, offsets=False)["ids"].alias("ids"))
-    return ids.select(
+    encoded = docs.select(F.col(key).alias("doc_id"), encode(text, ranks, spark).alias("tokens")
+                          ).select("doc_id", "tokens.*")
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks, spark), 256).alias("decoded_sha256"))
+        F.sha2(decode("ids", ranks, spark), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join("starts", ","), 256).alias("starts_sha256"))
