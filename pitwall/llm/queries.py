@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm import (byte_bpe, lm_scoring, near_copies, private_data, quality_rules,
-                         secret_scan, similar_vectors, source_mixing, token_counts, toxicity)
+                         secret_scan, similar_vectors, source_mixing, token_alignment, token_counts,
+                         toxicity, word_bpe)
 
 # Wanted shares of words by language and quality label (1: good).
 TARGET_WEIGHTS = {"en-1": 0.50, "de-1": 0.15, "fr-1": 0.15, "es-1": 0.12,
@@ -83,3 +84,16 @@ def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("pitwall.surrogates.key", "public")
     return private_data.replace_private_data(_table(spark, folder, "documents"), key)
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """BPE with word ends of every document and back, as digests."""
+    return word_bpe.encode_documents(_table(spark, folder, "documents"),
+                                     vocabulary("word_bpe_49k.json"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Alignment of two tokenizers over every document."""
+    tokenizers = token_alignment.read_tokenizers(vocabulary("byte_bpe_50k.json"),
+                                                 vocabulary("piece_bpe_32k.model"))
+    return token_alignment.align_documents(_table(spark, folder, "documents"), tokenizers)
