@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm import (byte_bpe, lm_scoring, near_copies, private_data, quality_rules,
-                         secret_scan, similar_vectors, source_mixing, token_alignment, token_counts,
-                         toxicity, word_bpe)
+                         ranked_search, secret_scan, similar_vectors, source_mixing,
+                         token_alignment, token_counts, toxicity, word_bpe)
 
 # Wanted shares of words by language and quality label (1: good).
 TARGET_WEIGHTS = {"en-1": 0.50, "de-1": 0.15, "fr-1": 0.15, "es-1": 0.12,
@@ -86,6 +86,12 @@ def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     return private_data.replace_private_data(_table(spark, folder, "documents"), key)
 
 
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"),
+                                _table(spark, folder, "benchmark"))
+
+
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """BPE with word ends of every document and back, as digests."""
     return word_bpe.encode_documents(_table(spark, folder, "documents"),
