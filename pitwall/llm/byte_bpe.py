@@ -2,8 +2,8 @@
 
 Byte-level BPE writes each byte of a text as one printable character and merges
 those. The tokenizers library does the merging over Arrow batches, once for each
-word that a Python worker has not met yet; decoding reverses the table of bytes, so
-characters split over several tokens come back whole.
+word that a Python worker does not remember; decoding reverses the table of bytes, so
+characters split over several tokens come back whole. Long texts are read in slices.
 
 Odd input: NULL and empty texts give no ids and decode to nothing; a text of any
 length is encoded whole.
@@ -14,15 +14,16 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import in_slices
+from pitwall.llm.common import Remembered
 
 # Split pattern published with the rank files: pieces are encoded one by one.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -30,8 +31,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # No match of the split pattern reaches over a space before a visible character,
 # so texts can be cut there and their parts encoded one by one.
 PART_START = re.compile(r"(?= [^\s])")
-# Parts whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_PARTS = 200_000
+# Parts and words whose ids a Python worker remembers, and characters read at a time.
+REMEMBERED, SLICE = 300_000, 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -78,37 +79,40 @@ class PartEncoder:
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.known: dict[str, bytes] = {}
 
-    @cached_property
-    def tokenizer(self):
-        import os
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition}
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+    @cached_property
+    def part_ids(self) -> Remembered:
+        """Ids of each part as 32-bit integers."""
+        import regex
         from tokenizers import Tokenizer
 
-        return Tokenizer.from_str(self.definition)
-
-    def learn(self, parts: list[list[str]]) -> None:
-        """Encode the parts that are not known yet."""
-        new = [p for p in set().union(*parts) if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_PARTS:
-            self.known.clear()
-            new = list(set().union(*parts))
-        for i in range(0, len(new), 1_000):
-            some = new[i:i + 1_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((p, array("i", e.ids).tobytes())
-                              for p, e in zip(some, encoded, strict=True))
-
-    def ids(self, texts: Iterable[str]) -> list[np.ndarray]:
-        out = []
-        for some in in_slices(texts, 100_000):
-            parts = [PART_START.split(t) for t in some]
-            self.learn(parts)
-            out += [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32)
-                    for p in parts]
-        return out
+        model = Tokenizer.from_str(self.definition).model
+        words = regex.compile(SPLIT_PATTERN)
+        characters = dict(enumerate(byte_characters()))
+
+        def of_word(word: str) -> bytes:
+            spelled = word.encode().decode("latin-1").translate(characters)
+            return array("i", [token.id for token in model.tokenize(spelled)]).tobytes()
+
+        known = Remembered(of_word, REMEMBERED)
+        return Remembered(lambda part: b"".join(map(known.__getitem__, words.findall(part))),
+                          REMEMBERED)
+
+    def slices(self, text: str | None) -> Iterator[np.ndarray]:
+        """Ids of a text, slice by slice."""
+        start, text = 0, text or ""
+        while start < len(text):
+            cut = PART_START.search(text, start + SLICE)
+            end = cut.start() if cut else len(text)
+            parts = PART_START.split(text[start:end])
+            yield np.frombuffer(b"".join(map(self.part_ids.__getitem__, parts)), np.int32)
+            start = end
+
+    def ids(self, text: str | None) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.int32), *self.slices(text)])
 
 
 def token_characters(ranks: dict[bytes, int]) -> np.ndarray:
@@ -137,22 +141,27 @@ def encode(text: str | Column, ranks: dict[bytes, int], spark: SparkSession,
 
     @F.pandas_udf("struct<ids:array<int>,starts:array<int>>")
     def run(texts: pd.Series) -> pd.DataFrame:
-        ids = encoder.value.ids(texts)
+        ids = [encoder.value.ids(t) for t in texts]
         starts = [token_starts(i, characters) if offsets else None for i in ids]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                              "starts": pd.Series(starts, dtype=object)})
 
-    column = F.col(text) if isinstance(text, str) else text
-    return run(F.coalesce(column, F.lit("")))
+    return run(text)
+
+
+def token_bytes(ranks: dict[bytes, int]) -> list[bytes | None]:
+    """The bytes of each id, read back from the characters that stand for them."""
+    byte_of = {ord(c): b for b, c in enumerate(byte_characters())}
+    found: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        spelled = token.decode("latin-1").translate(dict(enumerate(byte_characters())))
+        found[i] = bytes(map(byte_of.__getitem__, map(ord, spelled)))
+    return found
 
 
 def decode(ids: str | Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:
     """The bytes that token ids stand for; ids outside the vocabulary fail the job."""
-    chars = byte_characters()
-    byte_of = {c: b for b, c in enumerate(chars)}
-    spelled = {i: "".join(chars[b] for b in token) for token, i in ranks.items()}
-    tokens = spark.sparkContext.broadcast(
-        {i: bytes(byte_of[c] for c in token) for i, token in spelled.items()})
+    tokens = spark.sparkContext.broadcast(token_bytes(ranks))
 
     @F.pandas_udf("binary")
     def run(lists: pd.Series) -> pd.Series:
@@ -168,10 +177,26 @@ def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id",
     ids decode to and of the places where its tokens start."""
     spark = docs.sparkSession
     ranks = read_ranks(ranks_path)
-    encoded = docs.select(F.col(key).alias("doc_id"), encode(text, ranks, spark).alias("tokens")
-                          ).select("doc_id", "tokens.*")
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks, spark), 256).alias("decoded_sha256"),
-        F.sha2(F.array_join("starts", ","), 256).alias("starts_sha256"))
+    encoder = spark.sparkContext.broadcast(PartEncoder(tokenizer_text(ranks)))
+    tokens = spark.sparkContext.broadcast((token_bytes(ranks), token_characters(ranks)))
+
+    @F.pandas_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string,"
+                  "starts_sha256:string>")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        spelled, characters = tokens.value
+        rows = []
+        for text in texts:
+            size, place, digests = 0, 0, [sha256(), sha256(), sha256()]
+            for ids in encoder.value.slices(text):
+                numbers, comma = ids.tolist(), "," * (size > 0)
+                starts = token_starts(ids, characters) + place
+                place += int(characters[ids, 0].sum())
+                size += len(numbers)
+                digests[0].update((comma + ",".join(map(str, numbers))).encode())
+                digests[1].update(b"".join(map(spelled.__getitem__, numbers)))
+                digests[2].update((comma + ",".join(map(str, starts.tolist()))).encode())
+            rows.append((size, *(d.hexdigest() for d in digests)))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256",
+                                           "starts_sha256"])
+
+    return docs.select(F.col(key).alias("doc_id"), run(text).alias("t")).select("doc_id", "t.*")

@@ -40,6 +40,22 @@ def words_of(text: str | Column) -> Column:
         F.split(trimmed, WHITE_SPACE))
 
 
+class Remembered(dict):
+    """Values of a function by argument, worked out when first asked for. Beyond ``most``
+    of them it starts afresh, so it stays bounded."""
+
+    def __init__(self, function: Callable, most: int):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, argument):
+        value = self.function(argument)
+        if len(self) >= self.most:
+            self.clear()
+        self[argument] = value
+        return value
+
+
 def in_slices(texts: Iterable, size: int = 1_000_000) -> Iterator[list]:
     """Runs of texts with about ``size`` characters or bytes each, so that what is made
     of them word by word stays small."""

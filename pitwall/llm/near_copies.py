@@ -155,7 +155,8 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int, key: str,
         return pd.Series([shingles(t, width).view(np.int64) for t in texts], dtype=object)
 
     return stored(docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
-                  .join(wanted, "id", "left_semi").select("id", full_set("text").alias("s")), "sets")
+                  .join(wanted, "id", "left_semi").dropDuplicates(["id"])
+                  .select("id", full_set("text").alias("s")), "sets")
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -213,16 +214,19 @@ def pairs_between_groups(placed: DataFrame, classes: DataFrame, percent: int) ->
         F.max("tail").alias("tail")), "heads")
     other = heads.selectExpr("bucket", "leader as b", "wide as wide_b", "root as root_b",
                              "n as b_n", "tail as b_tail")
-    both = (heads.withColumnRenamed("leader", "a").join(other, "bucket")
-            .filter("root < root_b and " + enough.format("b_"))
-            .groupBy("a", "b").agg(F.max(F.col("wide") + F.col("wide_b")).alias("wide")))
+    # Groups that meet in a bucket; the pairs stay tied to it, so that members are later
+    # compared only with the groups they meet.
+    meet = stored(heads.withColumnRenamed("leader", "a").join(other, "bucket")
+                  .filter("root < root_b and " + enough.format("b_")), "meetings")
+    both = meet.groupBy("a", "b").agg(F.max(F.col("wide") + F.col("wide_b")).alias("wide"))
     close = hopeful(both.select("a", "b", (1 - distance * (1 + F.col("wide"))).alias("least")),
                     classes)
-    close = close.union(close.select("b", "a"))
+    meet = meet.join(close, ["a", "b"])
+    met = meet.select("bucket", "a", "b", "wide_b", "b_n", "b_tail").union(
+        meet.select("bucket", "b", "a", "wide", "n", "tail"))
     # Members of a, each against the leader b of another group in one of their buckets.
-    facing = (placed.withColumnRenamed("leader", "a").join(close, "a")
-              .join(other.select("bucket", "b", "wide_b", "b_n", "b_tail"), ["bucket", "b"])
-              .filter(enough.format("b_")))
+    facing = stored(placed.select("bucket", F.col("leader").alias("a"), "id", "n", "tail")
+                    .join(met, ["bucket", "a"]).filter(enough.format("b_")), "facing")
     within = hopeful(facing.groupBy("id", "b").agg(F.max("wide_b").alias("wide")).select(
         F.col("id").alias("a"), "b", (1 - distance * (1 + F.col("wide"))).alias("least")), classes)
     left = facing.select("bucket", "id", "n", "tail", "a", "b").join(
@@ -276,7 +280,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """One document of each group of near copies, with the columns it came with."""
+    """One document of each group of near copies, with the columns it came with. Of rows
+    that repeat an id one stays."""
     dropped = near_copies(docs, width, percent, key, text).filter("not kept").select(
         F.col("doc_id").alias(key)).distinct()
-    return docs.join(dropped, key, "left_anti")
+    kept = docs.join(dropped, key, "left_anti")
+    repeated = stored(docs.groupBy(key).count().filter(f"count > 1 and {key} is not null")
+                      .select(key), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, key, "left_anti").unionByName(
+        kept.join(repeated, key, "left_semi").dropDuplicates([key]))
