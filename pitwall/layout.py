@@ -26,7 +26,8 @@ class Layout:
     dataset, ``{file}`` its file or folder name in a delivery (``results.json``,
     ``lap_times``). The default ``{root}/{file_date}/{file}`` is one folder per
     weekly delivery. A Hive-style ``{root}/{name}/file_date={file_date}`` layout
-    works as well and lets a scan of every delivery prune by label.
+    works as well and lets a scan of every delivery prune by label. ``suffix`` ends the
+    folder name of every stored table.
     """
 
     raw: str
@@ -34,6 +35,7 @@ class Layout:
     presentation: str
     raw_pattern: str = "{root}/{file_date}/{file}"
     races_per_bucket: int = DEFAULT_RACES_PER_BUCKET
+    suffix: str = ""
 
     @classmethod
     def under(cls, root: str, **kw) -> "Layout":
@@ -58,10 +60,10 @@ class Layout:
                 .replace(re.escape("{file_date}"), r"(\d{4}-\d{2}-\d{2})"))
 
     def processed_table(self, name: str) -> str:
-        return f"{self.processed.rstrip('/')}/{name}"
+        return f"{self.processed.rstrip('/')}/{name}{self.suffix}"
 
     def presentation_table(self, name: str) -> str:
-        return f"{self.presentation.rstrip('/')}/{name}"
+        return f"{self.presentation.rstrip('/')}/{name}{self.suffix}"
 
     def control_path(self, name: str) -> str:
         """Small bookkeeping tables (progress log) kept beside the layers."""

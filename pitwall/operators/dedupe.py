@@ -78,3 +78,12 @@ def latest_rows_per_key(df: DataFrame, keys: Sequence[str], version: str) -> Dat
     kept = (complete.withColumn("__v", F.max(version).over(w))
             .where(F.col(version) == F.col("__v")).select(*cols))
     return kept.unionByName(df.where(has_null(keys)))
+
+
+def with_successor(df: DataFrame, keys: Sequence[str], version: str, name: str) -> DataFrame:
+    """Add column ``name``: the next ``version`` that holds the row's key, NULL for the
+    last one and for rows with a NULL key part, which nothing replaces."""
+    following = (df.where(~has_null(keys)).select(*keys, version).distinct()
+                 .withColumn(name, F.lead(version).over(
+                     Window.partitionBy(*keys).orderBy(version))))
+    return df.join(following, [*keys, version], "left")

@@ -286,10 +286,8 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def reset_layer(spark: SparkSession, database: str, location: str) -> None:
-    """Drop a layer's database definition with its table definitions and
-    recreate it at a location. Tables here are external path tables, so
-    dropping the definitions leaves stored files alone; a fresh build uses a
-    fresh root."""
+    """Drop a layer's database and create it anew at a location. The tables that Spark
+    manages in it go with their stored data; files of external tables stay."""
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
 

@@ -8,9 +8,8 @@ presentation layer; standings recompute only the seasons the delivery touched.
 deliveries in one pass. Each delivery's rows are versions of their key; a
 version is valid from its delivery until the next delivery holding the key.
 A standings recompute at delivery d of season s sees exactly the versions of s
-valid at d, so all recomputes are one broadcast join against the (small,
-bounded) table of touched (delivery, season) pairs followed by a grouped sum:
-no per-delivery loop and no shuffle on the 70-odd season values.
+valid at d, so all recomputes follow from adding a version where it becomes valid
+and taking it off where it ends (see ``standing_states``).
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from pitwall.functions.columns import audit_time, calculated_points
 from pitwall.layout import Layout
 from pitwall.operators import tables
-from pitwall.operators.dedupe import has_null, latest_rows_per_key
+from pitwall.operators.dedupe import latest_rows_per_key, with_successor
 from pitwall.operators.ranking import rank_within
 from pitwall.plans.ingest import read_processed
 
@@ -144,7 +143,7 @@ def race_results_job(spark: SparkSession, layout: Layout, file_date: str, now=No
         now))
     tables.upsert(spark, rows, layout.presentation_table("race_result"),
                   ["race_id", "driver_name"], ["race_year"], schema=RACE_RESULT_SCHEMA,
-                  unique_source=False, source_is_materialized=True)
+                  unique_source=False, source_is_materialized=True, replayed_by="file_date")
     return rows
 
 
@@ -178,8 +177,11 @@ def standings_job(spark: SparkSession, layout: Layout, file_date: str, kind: str
     else:
         out, keys, table = standings(season_rows, TEAM_GROUP, "team"), TEAM_KEYS, \
             "constructor_standing"
-    tables.upsert(spark, out, layout.presentation_table(table), list(keys), ["race_year"],
-                  unique_source=False)
+    # The stored label, which readers don't see, lets a repeated run replace its own rows
+    # without a name.
+    tables.upsert(spark, out.withColumn("file_date", F.lit(file_date)),
+                  layout.presentation_table(table), list(keys), ["race_year"],
+                  unique_source=False, replayed_by="file_date")
 
 
 def read_standings(spark: SparkSession, layout: Layout, kind: str) -> DataFrame:
@@ -223,44 +225,72 @@ def replay_race_results(result_versions: DataFrame, races: DataFrame, circuits:
     return latest_rows_per_key(versions, ["race_id", "driver_name"], "file_date")
 
 
-def _valid_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach ``valid_until``: the next delivery holding the same complete key
-    (NULL when none, and always NULL for keys with a NULL part)."""
-    kd = (versions.where(~has_null(keys)).select(*keys, "file_date").distinct()
-          .withColumn("valid_until",
-                      F.lead("file_date").over(Window.partitionBy(*keys).orderBy("file_date"))))
-    return versions.join(kd, [*keys, "file_date"], "left")
+def standing_states(race_result_versions: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    """Every standing of a season after each delivery that touched the season: ``at`` (the
+    delivery), the group, total_points, wins, rank, and ``rows``, 0 once all of its
+    results have gone to others.
+
+    A result counts from its delivery on and is taken off where the next one holding its
+    key replaces it. These signed changes are added up per standing and delivery before
+    anything is repeated, so a season's deliveries multiply its standings, not its
+    results. Points are added as decimals: the order of adding never breaks a tie."""
+    season = group[0]
+    versions = with_successor(race_result_versions.where(F.col(season).isNotNull()), ["race_id", "driver_name"],
+                              "file_date", "gone")
+    changes = versions.select(
+        *group, F.col("points").cast("double").cast("decimal(24,8)").alias("points"),
+        (F.coalesce("position", F.lit(0)) == 1).cast("long").alias("wins"),
+        F.inline(F.array(F.struct(F.col("file_date").alias("at"), F.lit(1).alias("sign")),
+                         F.struct(F.col("gone").alias("at"), F.lit(-1).alias("sign"))))
+    ).where("at is not null")
+    changed = changes.groupBy(*group, "at").agg(
+        F.sum(F.coalesce("points", F.lit(0)) * F.col("sign")).alias("points"),
+        F.sum(F.col("wins") * F.col("sign")).alias("wins"), F.sum("sign").alias("rows"),
+        F.sum(F.when(F.col("points").isNotNull(), F.col("sign"))).alias("scored"))
+    touched = changed.select(season, "at").distinct()
+    since = changed.groupBy(*group).agg(F.min("at").alias("since"))
+    # One row per standing and touched week from its first result on, without changes.
+    weeks = since.join(touched, season).where("at >= since").select(
+        *group, "at", *[F.lit(0).alias(c) for c in ("points", "wins", "rows", "scored")])
+    summed = changed.unionByName(weeks).groupBy(*group, "at").agg(
+        *[F.sum(c).alias(c) for c in ("points", "wins", "rows", "scored")])
+    so_far = Window.partitionBy(*group).orderBy("at")
+    states = summed.select(*group, "at", *[F.sum(c).over(so_far).alias(c)
+                                           for c in ("points", "wins", "rows", "scored")])
+    states = states.select(
+        "at", *group, F.when(F.col("scored") > 0, F.col("points")).cast("double")
+        .alias("total_points"), "wins", "rows")
+    return rank_within(states, ["at", season], [F.desc(F.col("rows") > 0), F.desc("total_points"),
+                                                F.desc("wins")], "rank")
 
 
 def replay_standings(race_result_versions: DataFrame, kind: str) -> DataFrame:
     """Final standings table after every delivery's standings run, in one pass.
 
-    For each delivery d and each season s it touched, the recompute sees the
-    race_result versions of s written at or before d and not yet replaced. The
-    touched (d, s) pairs number at most deliveries x seasons, so they are
-    broadcast; the fact side is never shuffled by season. Recomputes are then
-    upserted in order: per key the latest recompute's rows win, NULL names
-    accumulate one row per recompute."""
-    valid = _valid_versions(race_result_versions, ["race_id", "driver_name"])
-    touched = (race_result_versions.select(F.col("file_date").alias("at"),
-                                           F.col("race_year").alias("season")).distinct())
-    visible = valid.join(
-        F.broadcast(touched),
-        (F.col("race_year") == F.col("season")) & (F.col("file_date") <= F.col("at"))
-        & (F.col("valid_until").isNull() | (F.col("at") < F.col("valid_until"))),
-        "inner")
+    Each delivery recomputes the seasons it touches and upserts them in order: per key
+    the latest recompute's rows win, NULL names accumulate one row per recompute."""
     if kind == "driver":
-        group, keys, name = DRIVER_GROUP, DRIVER_KEYS, "driver_name"
+        group, keys, schema = DRIVER_GROUP, DRIVER_KEYS, DRIVER_STANDING_SCHEMA
     else:
-        group, keys, name = TEAM_GROUP, TEAM_KEYS, "team"
-    agg = (visible.groupBy("at", *group)
-           .agg(F.sum(F.col("points").cast("double")).alias("total_points"),
-                F.count(F.when(F.col("position") == 1, True)).alias("wins")))
-    ranked = rank_within(agg, ["at", "race_year"], [F.desc("total_points"), F.desc("wins")],
-                         "rank")
-    final = latest_rows_per_key(ranked, list(keys), "at")
-    schema = DRIVER_STANDING_SCHEMA if name == "driver_name" else CONSTRUCTOR_STANDING_SCHEMA
-    return tables.conform(final, schema)
+        group, keys, schema = TEAM_GROUP, TEAM_KEYS, CONSTRUCTOR_STANDING_SCHEMA
+    states = standing_states(race_result_versions, group).where("rows > 0")
+    return tables.conform(latest_rows_per_key(states, list(keys), "at"), schema)
+
+
+def standings_movement(race_result_versions: DataFrame) -> DataFrame:
+    """Which drivers' season points, wins or rank every delivery changed, with the values
+    before and after; NULL where a standing did not exist."""
+    values = ["total_points", "wins", "rank"]
+    states = standing_states(race_result_versions, DRIVER_GROUP).where("driver_name is not null")
+    states = states.select("at", *DRIVER_GROUP,
+                           *[F.when(F.col("rows") > 0, F.col(c)).alias(c) for c in values])
+    before = Window.partitionBy(*DRIVER_GROUP).orderBy("at")
+    moved = states.select(F.col("at").alias("file_date"), *DRIVER_GROUP, *[
+        column for c in values for column in (
+            F.lag(c).over(before).alias(f"old_{c}"), F.col(c).alias(f"new_{c}"))])
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in values]
+    return moved.where(~(same[0] & same[1] & same[2])).withColumnsRenamed(
+        {"old_total_points": "old_points", "new_total_points": "new_points"})
 
 
 def replay_calculated(result_versions: DataFrame, races: DataFrame, drivers: DataFrame,

@@ -96,6 +96,48 @@ def standings_progression(results: DataFrame, races_raw: DataFrame) -> DataFrame
                            F.count(F.lit(1)).over(w).alias("races_so_far"))
 
 
+def title_deciders(results: DataFrame, races_raw: DataFrame) -> DataFrame:
+    """The race after which no rival could catch each season's champion any more.
+
+    What a rival could still gain is the sum, over the later races, of the most points
+    that anyone scored in each. Seasons with a shared highest total have no row. Points
+    are never negative, so the best rival so far is the running maximum over all rivals,
+    and the season's windows hold one row per race however many cars entered."""
+    starts = _with_season(results, races_raw).where(~has_null(["driver_id", "race_year"]))
+    scored = starts.groupBy("race_year", "race_id", "race_date", "driver_id").agg(
+        F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0)).cast("decimal(24,8)"))
+        .alias("points"))
+    in_order = [F.col("race_date").asc_nulls_last(), "race_id"]
+    totals = scored.groupBy("race_year", "driver_id").agg(F.sum("points").alias("total"))
+    champions = totals.groupBy("race_year").agg(
+        F.max(F.struct("total", "driver_id")).alias("first"), F.count("*").alias("drivers"))
+    shared = totals.join(champions, "race_year").where("total = first.total").groupBy(
+        "race_year").agg(F.count("*").alias("equal"))
+    champions = champions.join(shared.where("equal = 1"), "race_year").select(
+        "race_year", F.col("first.driver_id").alias("champion"), "first.total", "drivers")
+    so_far = scored.withColumn("so_far", F.sum("points").over(
+        Window.partitionBy("race_year", "driver_id").orderBy(*in_order))).join(
+        champions, "race_year")
+    own = F.col("driver_id") == F.col("champion")
+    by_race = so_far.groupBy("race_year", "race_id", "race_date", "champion", "total",
+                             "drivers").agg(
+        F.max("points").alias("most"), F.max(F.when(own, F.col("so_far"))).alias("champion_has"),
+        F.max(F.when(~own, F.col("so_far"))).alias("rival_has"))
+    season = Window.partitionBy("race_year").orderBy(*in_order)
+    later = season.rowsBetween(1, Window.unboundedFollowing)
+    lead = (F.coalesce(F.max("champion_has").over(season), F.lit(0))
+            - F.coalesce(F.max("rival_has").over(season), F.lit(0)))
+    races = by_race.select(
+        "*", lead.alias("lead"), F.coalesce(F.sum("most").over(later), F.lit(0)).alias("open"),
+        F.count("*").over(later).alias("races_left"))
+    return (races.where("drivers = 1 or lead > open").groupBy("race_year", "champion", "total")
+            .agg(F.max_by("race_id", "races_left").alias("deciding_race_id"),
+                 F.max("races_left").alias("races_left"))
+            .select("race_year", F.col("champion").alias("driver_id"),
+                    F.col("total").cast("double").alias("total_points"), "deciding_race_id",
+                    "races_left"))
+
+
 def win_streaks(results: DataFrame, races_raw: DataFrame) -> DataFrame:
     """Each winner's longest run of consecutive winning starts (gaps and islands:
     the start index minus the win index is constant along a run of wins)."""

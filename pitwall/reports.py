@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.layout import Layout, run_root
 from pitwall.operators import tables
-from pitwall.plans import (analytics, approx, calendar, graph, laps, marts, models, overwrite,
-                           quality, ratings, seasons)
+from pitwall.plans import (analytics, approx, calendar, effects, graph, history, laps, marts,
+                           models, overwrite, quality, ratings, rebuild, seasons)
 from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
@@ -100,6 +100,16 @@ def driver_standings_rebuild(spark: SparkSession, root: str) -> DataFrame:
                    marts.standings(rr, marts.DRIVER_GROUP, "driver_name"), ("race_year",))
 
 
+def results_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each race result with its validity, written as a table."""
+    return _stored(spark, "results_history", history.results_history(
+        Replay.shared(spark, root).result_versions()))
+
+
+def standings_movement(spark: SparkSession, root: str) -> DataFrame:
+    return marts.standings_movement(Replay.shared(spark, root).race_result_versions())
+
+
 # ------------------------------------------------------------ dominance analytics
 
 def dominant_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -180,6 +190,13 @@ def delivery_validation(spark: SparkSession, root: str) -> DataFrame:
                    quality.delivery_validation(_facts(Replay.shared(spark, root))))
 
 
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where every delivered fact row went, counted against the stored tables."""
+    r = Replay.shared(spark, root)
+    return history.load_reconciliation(_facts(r), {
+        d.name: _stored(spark, d.name, r.processed(d.name)) for d in ds.FACTS})
+
+
 def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined results written to their own table; the accepted rows are
     what the ingestion goes on with."""
@@ -263,6 +280,11 @@ def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
     return laps.stint_lengths(r.processed("pit_stops"), r.processed("lap_times"))
 
 
+def stint_pace_trend(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return laps.stint_pace_trend(r.processed("pit_stops"), r.processed("lap_times"))
+
+
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return laps.circuit_lap_records(r.processed("lap_times"), r.processed("races"))
@@ -279,6 +301,11 @@ def season_champions(spark: SparkSession, root: str) -> DataFrame:
     return seasons.season_champions(r.driver_standing(), r.constructor_standing())
 
 
+def title_deciders(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return seasons.title_deciders(r.processed("results"), r.raw("races"))
+
+
 def race_winners(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return seasons.race_winners(r.processed("results"), r.raw("races"), r.processed("drivers"),
@@ -368,6 +395,11 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ ratings and models
 
+def driver_car_effects(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return effects.driver_car_effects(r.processed("results"), r.processed("races"))
+
+
 def driver_elo_rating(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return ratings.driver_elo_rating(r.processed("results"), r.raw("races"))
@@ -426,6 +458,12 @@ def process_all_batches(spark: SparkSession, root: str) -> DataFrame:
     return pipe.process_all_batches()
 
 
+def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Both databases rebuilt from all deliveries; the row count of every table by name."""
+    return rebuild.rebuild_warehouse(spark, LandingTables(spark, root),
+                                     Layout.under(run_root(spark, "warehouse")))
+
+
 def results_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Final results table of the race-partition overwrite load."""
     return overwrite.replay_race_partitions(Replay.shared(spark, root).raw("results"))
