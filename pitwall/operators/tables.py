@@ -305,6 +305,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several later plans read to a fresh run folder and continue from
+    the stored copy, so that each plan reads only the columns and rows it needs."""
+    from pitwall.layout import run_root
+    path = f"{run_root(df.sparkSession, name)}/{name}"
+    replace_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def release(df: DataFrame) -> None:
     """Drop a persisted intermediate once the next one replaces it."""
     if df.is_cached:

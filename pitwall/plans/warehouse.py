@@ -60,16 +60,15 @@ class Replay:
 
     @classmethod
     def forget(cls, spark: SparkSession) -> None:
-        """Drop the session's shared warehouses and their persisted tables, for
-        a long-lived session whose landing data changed."""
+        """Forget the session's shared warehouses, so that the next report builds its
+        tables anew."""
         for key in [k for k in cls._shared if k[0] == id(spark)]:
-            for df in cls._shared.pop(key)._kept.values():
-                tables.release(df)
+            del cls._shared[key]
 
     def _keep(self, key: str, build) -> DataFrame:
-        """Build a table that later plans reuse once (see ``tables.materialize``)."""
+        """Build a table that later plans reuse once (see ``tables.store``)."""
         if key not in self._kept:
-            self._kept[key] = tables.materialize(build())
+            self._kept[key] = tables.store(build(), key)
         return self._kept[key]
 
     def raw(self, name: str) -> DataFrame:
