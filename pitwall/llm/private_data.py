@@ -123,7 +123,11 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         c.rlike("[0-9]"), draw(i, 10).cast("string")).when(
         c.rlike("[a-z]"), spelled("abcdefghijklmnopqrstuvwxyz", draw(i, 26))).otherwise(c)), "")
     ending = F.regexp_extract(value, r"\.[a-z]+$", 0)
-    email = F.concat(F.substr(same_shape, F.lit(1), F.length(value) - F.length(ending)), ending)
+    # Later attempts put letters in front, so there is always a free address.
+    more = F.array_join(F.transform(F.slice(F.sequence(F.lit(0), F.lit(20)), 1, F.least(
+        attempt, F.lit(20))), lambda i: spelled("abcdefghijklmnopqrstuvwxyz", draw(i + 9, 26))), "")
+    email = F.concat(more, F.substr(same_shape, F.lit(1), F.length(value) - F.length(ending)),
+                     ending)
     octets = F.concat_ws(".", (draw(F.lit(0), 223) + 1).cast("string"),
                          *[draw(F.lit(i), 256).cast("string") for i in (3, 7, 11)])
     # A card keeps its first digit and ends in a valid check digit.

@@ -17,8 +17,10 @@ are never touched.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -149,8 +151,8 @@ def secret_spans(text: str | Column, model: SecretModel, min_log_ratio: float =
     points, ordered by start and then kind.
 
     Pattern matches always stay. A run of at least MIN_LENGTH key characters
-    that touches none of them is added as ``random`` when its log-likelihood
-    ratio reaches min_log_ratio.
+    that lies in none of them is added as ``random`` when its log-likelihood ratio
+    reaches min_log_ratio. It may hold a match, such as hexadecimal digits inside a key.
     """
     @F.pandas_udf(SPANS_TYPE)
     def scan(texts: pd.Series) -> pd.Series:
@@ -159,8 +161,12 @@ def secret_spans(text: str | Column, model: SecretModel, min_log_ratio: float =
                 for m in LONG_RUN.finditer(t)]
         keep = model.score([r[3] for r in runs]) >= min_log_ratio
         spans = [[(start, kind, end) for start, kind, end, _ in b] for b in base]
+        # Matches come by start; reach says how far those up to each one go.
+        starts = [[start for start, _, _, _ in b] for b in base]
+        reach = [list(accumulate((end for _, _, end, _ in b), max)) for b in base]
         for (i, start, end, _), random in zip(runs, keep, strict=True):
-            if random and all(end <= b[0] or b[2] <= start for b in base[i]):
+            before = bisect_right(starts[i], start)
+            if random and not (before and reach[i][before - 1] >= end):
                 spans[i].append((start, len(KINDS), end))
         names = (*KINDS, MARKOV_KIND)
         return pd.Series([[{"kind": names[k], "start": a, "end": b} for a, k, b in sorted(s)]

@@ -134,7 +134,8 @@ def least_total(metric: np.ndarray, words: np.ndarray, shares: np.ndarray,
 
 
 def solve(soft: DataFrame, classifier: DomainClassifier, targets: dict[str, float],
-          total_factor: float | None = 1.0, min_rate: float = 0.0, tolerance: float = 1e-4) -> Mixture:
+          total_factor: float | None = 1.0, min_rate: float = 0.0, tolerance: float = 1e-4,
+          most_steps: int = 40) -> Mixture:
     """Find the gradient steps that bring expected words per domain to the targets.
 
     soft: n_words and posteriors of every document. targets: weights of the
@@ -142,7 +143,8 @@ def solve(soft: DataFrame, classifier: DomainClassifier, targets: dict[str, floa
     words there are, or with None the least at which min_rate keeps no domain above its
     target. Each step lowers the squared distance, measured in the
     metric in which an unclipped step would reach the target at once; steps end
-    when one lowers it by less than ``tolerance`` of the words squared.
+    when one lowers it by less than ``tolerance`` of the wanted words squared, or after
+    ``most_steps``; each is a pass over the posteriors.
     """
     k = len(classifier.domains)
 
@@ -180,8 +182,8 @@ def solve(soft: DataFrame, classifier: DomainClassifier, targets: dict[str, floa
     before = np.inf
     while True:
         gap = reached - goal
-        distance = gap @ metric @ gap / words
-        if before - distance < tolerance:
+        distance = gap @ metric @ gap / words / total_factor ** 2
+        if before - distance < tolerance or len(steps) == most_steps:
             return Mixture(classifier, steps, min_rate)
         before, steps = distance, np.vstack([steps, metric @ gap])
         reached, _ = expected(steps)
@@ -193,7 +195,8 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, domain: Column, key: st
     expression over both tables, names."""
     chosen = bounded_sample(labels, key, most_rows)
     # The broadcast side holds at most most_rows labels.
-    return docs.join(F.broadcast(chosen), key).select(F.col(text).alias("text"),
+    used = docs.drop(*{*chosen.columns} - {key, text})
+    return used.join(F.broadcast(chosen), key).select(F.col(text).alias("text"),
                                                       domain.alias("domain"))
 
 
@@ -245,4 +248,5 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
         return pd.Series(mixture.rates(classifier.posteriors(features)))
 
     times = F.array_repeat(F.lit(0), copies(rates(utf8(text)), key))
-    return docs.select(*docs.columns, F.explode(times)).select(*docs.columns)
+    copy = "copy_of_" + "_".join(docs.columns)   # no column has this name
+    return docs.select("*", F.explode(times).alias(copy)).drop(copy)
