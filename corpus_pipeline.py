@@ -15,15 +15,8 @@ from pitwall.llm import byte_bpe, near_copies, queries, secret_scan, source_mixi
 from pitwall.llm.common import stored
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers in batches of 1,000 rows, as long texts would else
-    fill an executor's memory. Holds for the session from then on."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model learnt from the labelled ones does not call toxic."""
-    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.train(toxicity.labelled_sample(docs, labels))
     return docs.filter(toxicity.toxicity("text", model) < 0.5)
@@ -50,7 +43,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id and token ids of every document."""
-    small_batches(spark)
     ranks = byte_bpe.read_ranks(queries.vocabulary("byte_bpe_multi_50k.tiktoken"))
     return docs.select("doc_id", byte_bpe.encode("text", ranks, spark, offsets=False)["ids"]
                        .alias("ids"))
