@@ -20,10 +20,11 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import Remembered
+from pitwall.llm.common import Remembered, in_slices
 
 # Split pattern published with the rank files: pieces are encoded one by one.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -149,6 +150,29 @@ def encode(text: str | Column, ranks: dict[bytes, int], spark: SparkSession,
     return run(text)
 
 
+def encode_table(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
+                 text: str = "text") -> DataFrame:
+    """The key and the token ids of every document.
+
+    Ids leave a Python worker after about a million characters of text, so a batch of
+    long texts never has all its ids in memory at once."""
+    encoder = docs.sparkSession.sparkContext.broadcast(PartEncoder(tokenizer_text(ranks)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, start = batch.column(0), 0
+            for texts in in_slices(value.as_py() or "" for value in batch.column(1)):
+                ids = [encoder.value.ids(t) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [keys.slice(start, len(ids)),
+                     pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=[key, "ids"])
+                start += len(ids)
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
+
+
 def token_bytes(ranks: dict[bytes, int]) -> list[bytes | None]:
     """The bytes of each id, read back from the characters that stand for them."""
     byte_of = {ord(c): b for b, c in enumerate(byte_characters())}
