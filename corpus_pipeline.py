@@ -44,8 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_bytes(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id and token ids of every document."""
     ranks = byte_bpe.read_ranks(queries.vocabulary("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", byte_bpe.encode("text", ranks, spark, offsets=False)["ids"]
-                       .alias("ids"))
+    return byte_bpe.encode_table(docs, ranks)
 
 
 STAGES = [
