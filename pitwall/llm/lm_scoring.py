@@ -167,11 +167,12 @@ class BackoffAutomaton:
     trust: float
 
     def empty_context(self, count: np.ndarray) -> np.ndarray:
-        """Probability of a token in the empty context. All unknown tokens together
-        are as likely as a token that training holds once."""
+        """Probability of a token in the empty context. Unknown tokens together are as
+        likely as those that training holds once, and stand for as many words and one
+        more, among which their chance is divided."""
         n = max(self.totals.tokens, 1)
         unknown = (self.totals.once + 1) / (n + 1) if self.totals.tokens else 1.0
-        return np.where(count > 0, (1 - unknown) * count / n, unknown)
+        return np.where(count > 0, (1 - unknown) * count / n, unknown / (self.totals.once + 1))
 
     def step(self, count: np.ndarray, context: np.ndarray, both: np.ndarray) -> np.ndarray:
         """Probability of each step of the walk: its own arc if the context has one,
