@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import tables
+from pitwall.operators.ranking import rank_overall
 from pitwall.operators.dedupe import has_null
 
 DAMPING = 0.85
@@ -80,9 +81,8 @@ def driver_beat_rank(results: DataFrame, races: DataFrame,
             break
         before = delta
     total = y.agg(F.sum("y")).first()[0]
-    rank = F.rank().over(Window.orderBy(F.desc("score")))
-    return (y.select("driver_id", (F.col("y") / F.lit(total)).alias("score"))
-            .withColumn("score_rank", rank))
+    return rank_overall(y.select("driver_id", (F.col("y") / F.lit(total)).alias("score")),
+                        "score", "score_rank")
 
 
 def teammate_components(results: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import tables
+from pitwall.operators.ranking import rank_overall
 
 BASE_RATING = 1500.0
 K_FACTOR = 32.0
@@ -94,4 +95,4 @@ def driver_elo_rating(results: DataFrame, races_raw: DataFrame) -> DataFrame:
         F.max_by("post", F.struct(F.col("race_date").isNull(), "race_date", "race_id"))
         .alias("rating"),
         F.max("post").alias("peak_rating"), F.count(F.lit(1)).alias("races"))
-    return last.withColumn("rating_rank", F.rank().over(Window.orderBy(F.desc("rating"))))
+    return rank_overall(last, "rating", "rating_rank")

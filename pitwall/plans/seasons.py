@@ -138,6 +138,38 @@ def title_deciders(results: DataFrame, races_raw: DataFrame) -> DataFrame:
                     "races_left"))
 
 
+def titles_under_other_scales(results: DataFrame, races_raw: DataFrame) -> DataFrame:
+    """Who would have won each season under the points scale of every season.
+
+    A season's scale gives a position the points it most often got. Finishes are counted
+    per driver and position before they meet the scales, so a season's races are not
+    repeated for each of them. Drivers equal in points and wins share the title."""
+    rows = _with_season(results, races_raw).where(
+        ~has_null(["driver_id", "race_year", "position"]))
+    points = F.col("points").cast("double").cast("decimal(20,6)")
+    scales = (rows.where("points is not null")
+              .groupBy(F.col("race_year").alias("scale_year"), "position", points.alias("points"))
+              .count().groupBy("scale_year", "position")
+              .agg(F.max_by("points", F.struct("count", "points")).alias("points")))
+    finishes = (rows.groupBy("race_year", "race_id", "driver_id")
+                .agg(F.min("position").alias("position"))
+                .groupBy("race_year", "driver_id", "position").agg(F.count("*").alias("n")))
+    wins = finishes.where("position = 1").select("race_year", "driver_id", F.col("n").alias("wins"))
+    scored = (finishes.join(scales, "position").groupBy("scale_year", "race_year", "driver_id")
+              .agg(F.sum(F.col("points") * F.col("n")).alias("total"))
+              .join(wins, ["race_year", "driver_id"], "left")
+              .withColumn("wins", F.coalesce("wins", F.lit(0).cast("long"))))
+    best = scored.groupBy("scale_year", "race_year").agg(
+        F.max(F.struct("total", "wins")).alias("best")).where("best.total > 0")
+    champions = scored.join(best, ["scale_year", "race_year"]).where(
+        "total = best.total and wins = best.wins")
+    own = champions.where("scale_year = race_year").select("race_year", "driver_id",
+                                                           F.lit(True).alias("own"))
+    return champions.join(own, ["race_year", "driver_id"], "left").select(
+        "scale_year", "race_year", "driver_id", F.col("total").cast("double").alias("total_points"),
+        "wins", F.coalesce("own", F.lit(False)).alias("keeps_title"))
+
+
 def win_streaks(results: DataFrame, races_raw: DataFrame) -> DataFrame:
     """Each winner's longest run of consecutive winning starts (gaps and islands:
     the start index minus the win index is constant along a run of wins)."""

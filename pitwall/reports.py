@@ -306,6 +306,11 @@ def title_deciders(spark: SparkSession, root: str) -> DataFrame:
     return seasons.title_deciders(r.processed("results"), r.raw("races"))
 
 
+def titles_under_other_scales(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return seasons.titles_under_other_scales(r.processed("results"), r.raw("races"))
+
+
 def race_winners(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return seasons.race_winners(r.processed("results"), r.raw("races"), r.processed("drivers"),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import ranking
 from pitwall.plans import effects, laps, seasons
 
 RESULTS = "race_id long, driver_id long, constructor_id long, position int, points float"
@@ -99,3 +100,44 @@ def test_stint_trend_ignores_level_and_gaps(spark):
     assert got[8, 1]["ms_per_lap"] == 0
     slower = laps.stint_pace_trend(stops, times.withColumn("milliseconds", F.col("milliseconds") + 5000))
     assert sorted(r["ms_per_lap"] for r in slower.collect()) == pytest.approx([0, 120, 120])
+
+
+def test_titles_under_other_scales(spark, season_rows):
+    races, results = season_rows
+    years = {r[0]: r[1] for r in races}
+    rows = {(years[r], d, r, p, s) for r, d, _, p, s in results if r in years and d and p}
+    votes, finish = collections.defaultdict(collections.Counter), {}
+    for r, d, _, p, s in results:
+        if r in years and d and p:
+            if s is not None:
+                votes[years[r], p][s] += 1
+            finish[years[r], r, d] = min(p, finish.get((years[r], r, d), p))
+    scale = {k: max(c, key=lambda s: (c[s], s)) for k, c in votes.items()}
+    want, seasons_seen = {}, {r[0] for r in rows}
+    for scale_year in seasons_seen:
+        for year in seasons_seen:
+            total, wins = collections.Counter(), collections.Counter()
+            for (y, _, d), p in finish.items():
+                if y == year:
+                    total[d] += scale.get((scale_year, p), 0)
+                    wins[d] += p == 1
+            best = max((total[d], wins[d]) for d in total)
+            if best[0] > 0:
+                want[scale_year, year] = {d: best for d in total if (total[d], wins[d]) == best}
+    want = [(s, y, d, *best, d in want.get((y, y), ())) for (s, y), c in want.items()
+            for d, best in c.items()]
+    table = spark.createDataFrame(races, "raceId long, year int, date date").selectExpr(
+        "*", "'' as name", "1 as circuitId")
+    got = seasons.titles_under_other_scales(spark.createDataFrame(results, RESULTS), table)
+    assert len(want) > 500 and sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_overall_rank_shares_ties(spark):
+    values = [None, None, *[float(i % 37) for i in range(500)]]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(7)
+    got = ranking.rank_overall(df, "v").collect()
+    numbers = [v for v in values if v is not None]
+    for r in got:
+        ahead = len(numbers) if r["v"] is None else sum(v > r["v"] for v in numbers)
+        assert r["rank"] == ahead + 1
+    assert ranking.rank_overall(df.limit(0), "v").isEmpty()
