@@ -264,17 +264,22 @@ def standing_states(race_result_versions: DataFrame, group: tuple[str, ...]) ->
                                                 F.desc("wins")], "rank")
 
 
-def replay_standings(race_result_versions: DataFrame, kind: str) -> DataFrame:
+def replay_standings(race_result_versions: DataFrame, kind: str,
+                     with_label: bool = False) -> DataFrame:
     """Final standings table after every delivery's standings run, in one pass.
 
     Each delivery recomputes the seasons it touches and upserts them in order: per key
-    the latest recompute's rows win, NULL names accumulate one row per recompute."""
+    the latest recompute's rows win, NULL names accumulate one row per recompute.
+    ``with_label`` adds the label of that delivery, as the stored tables have it."""
     if kind == "driver":
         group, keys, schema = DRIVER_GROUP, DRIVER_KEYS, DRIVER_STANDING_SCHEMA
     else:
         group, keys, schema = TEAM_GROUP, TEAM_KEYS, CONSTRUCTOR_STANDING_SCHEMA
     states = standing_states(race_result_versions, group).where("rows > 0")
-    return tables.conform(latest_rows_per_key(states, list(keys), "at"), schema)
+    final = latest_rows_per_key(states, list(keys), "at").withColumnRenamed("at", "file_date")
+    if with_label:
+        schema = T.StructType([*schema.fields, T.StructField("file_date", T.StringType())])
+    return tables.conform(final, schema)
 
 
 def standings_movement(race_result_versions: DataFrame) -> DataFrame:

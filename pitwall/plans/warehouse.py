@@ -25,15 +25,17 @@ from pitwall.sources.landing import read_landing
 
 class Replay:
     """Final tables of the pipeline over the deliveries found under ``root``
-    (landing tables), or over the dated raw folders of ``raw`` when given."""
+    (landing tables), or over the dated raw folders of ``raw`` when given, leaving out
+    the deliveries ``without``."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, data_source: str = "",
-                 now=None, raw: Layout | None = None):
+                 now=None, raw: Layout | None = None, without: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root
         self.raw_layout = raw
         self.data_source = data_source
         self.now = now
+        self.without = without
         self._kept: dict[str, DataFrame] = {}
 
     _shared: dict = {}
@@ -74,11 +76,13 @@ class Replay:
     def raw(self, name: str) -> DataFrame:
         """Every delivery of a fact (rows labelled ``file_date``), or the latest
         snapshot of a dimension, under the declared schema."""
-        if self.raw_layout is None:
-            return read_landing(self.spark, self.root, name)
         dataset = ds.BY_NAME[name]
         if dataset.is_fact:
-            return read_all_deliveries(self.spark, self.raw_layout, dataset)
+            rows = (read_landing(self.spark, self.root, name) if self.raw_layout is None else
+                    read_all_deliveries(self.spark, self.raw_layout, dataset))
+            return rows.where(~F.col("file_date").isin(*self.without)) if self.without else rows
+        if self.raw_layout is None:
+            return read_landing(self.spark, self.root, name)
         return read_delivery(self.spark, self.raw_layout, dataset, self.last_label).drop(
             "file_date")
 

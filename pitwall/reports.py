@@ -15,7 +15,7 @@ from pitwall import datasets as ds
 from pitwall.layout import Layout, run_root
 from pitwall.operators import tables
 from pitwall.plans import (analytics, approx, calendar, effects, graph, history, laps, marts,
-                           models, overwrite, quality, ratings, rebuild, seasons)
+                           models, overwrite, quality, ratings, rebuild, seasons, withdraw)
 from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
@@ -463,6 +463,13 @@ def process_all_batches(spark: SparkSession, root: str) -> DataFrame:
     return pipe.process_all_batches()
 
 
+def withdraw_delivery(spark: SparkSession, root: str, file_date: str = "2021-06-13") -> DataFrame:
+    """Rows that every table of a full warehouse loses and regains without one delivery."""
+    pipe = Pipeline(spark, LandingTables(spark, root), Layout.under(run_root(spark, "withdraw")))
+    withdraw.load_all_deliveries(pipe)
+    return withdraw.withdraw_delivery(pipe, file_date)
+
+
 def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Both databases rebuilt from all deliveries; the row count of every table by name."""
     return rebuild.rebuild_warehouse(spark, LandingTables(spark, root),
