@@ -9,6 +9,8 @@ camelCase names and ``file_date`` labels.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,22 +92,19 @@ def quarantine_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
         F.col("reason").isNotNull())
 
 
-def accepted_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
-                     constructors: DataFrame) -> DataFrame:
-    """Rows passing every check, in their raw columns, for the load."""
-    return (classify_results(results, races, drivers, constructors)
-            .where(F.col("reason").isNull()).drop("reason"))
-
-
-def quarantine_job(spark: SparkSession, results: DataFrame, races: DataFrame,
-                   drivers: DataFrame, constructors: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the quarantined rows to their own table and return the accepted
-    rows for the ingestion. The classification is written once and both sides
-    read it back, so the joins run a single time."""
-    classified = classify_results(results, races, drivers, constructors)
-    q = classified.where(F.col("reason").isNotNull())
-    tables.append(q, quarantine_path, partition_by=["file_date"])
-    return classified.where(F.col("reason").isNull()).drop("reason")
+def quarantine_job(results: DataFrame, races: DataFrame, drivers: DataFrame,
+                   constructors: DataFrame, quarantine_path: str,
+                   load: Callable[[DataFrame], object]) -> DataFrame:
+    """Write the quarantined rows to their own table, hand the accepted ones to ``load`` in
+    their raw columns, and return the quarantine. The checks run once: both sides read the
+    stored classification."""
+    classified = tables.store(classify_results(results, races, drivers, constructors),
+                              "classified_results")
+    failed = classified.where(F.col("reason").isNotNull())
+    tables.append(failed, quarantine_path, partition_by=["file_date"])
+    load(classified.where(F.col("reason").isNull()).drop("reason"))
+    return tables.read_table(results.sparkSession, quarantine_path,
+                             failed.schema).select(*failed.columns)
 
 
 # (table, column, referenced table, referenced key)

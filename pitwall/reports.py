@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall.layout import Layout, run_root
 from pitwall.operators import tables
-from pitwall.plans import (analytics, approx, calendar, effects, graph, history, laps, marts,
-                           models, overwrite, quality, ratings, rebuild, seasons, withdraw)
+from pitwall.plans import (analytics, approx, calendar, cube, effects, graph, history, ingest, laps,
+                           marts, models, overwrite, quality, ratings, rebuild, seasons, withdraw)
 from pitwall.plans.incremental import LandingTables, Pipeline
 from pitwall.plans.warehouse import Replay
 
@@ -110,6 +110,11 @@ def standings_movement(spark: SparkSession, root: str) -> DataFrame:
     return marts.standings_movement(Replay.shared(spark, root).race_result_versions())
 
 
+def report_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and subtotals of race results, written as a table for interactive reports."""
+    return _stored(spark, "report_cube", cube.report_cube(Replay.shared(spark, root).race_result()))
+
+
 # ------------------------------------------------------------ dominance analytics
 
 def dominant_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -198,15 +203,14 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined results written to their own table; the accepted rows are
-    what the ingestion goes on with."""
+    """Quarantined results, written to their own table. The accepted rows are loaded into a
+    processed results table beside it."""
     r = Replay.shared(spark, root)
-    path = run_root(spark, "quarantine") + "/results_quarantine"
-    quality.quarantine_job(spark, r.raw("results"), r.raw("races"), r.raw("drivers"),
-                           r.raw("constructors"), path)
-    schema = quality.quarantine_results(r.raw("results"), r.raw("races"), r.raw("drivers"),
-                                        r.raw("constructors")).schema
-    return tables.read_table(spark, path, schema).select(*schema.fieldNames())
+    folder = run_root(spark, "quarantine")
+    return quality.quarantine_job(
+        r.raw("results"), r.raw("races"), r.raw("drivers"), r.raw("constructors"),
+        f"{folder}/results_quarantine", lambda accepted: tables.replace_table(
+            ingest.replay_fact(accepted, ds.RESULTS), f"{folder}/results"))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
@@ -285,6 +289,11 @@ def stint_pace_trend(spark: SparkSession, root: str) -> DataFrame:
     return laps.stint_pace_trend(r.processed("pit_stops"), r.processed("lap_times"))
 
 
+def pit_stop_undercuts(spark: SparkSession, root: str) -> DataFrame:
+    r = Replay.shared(spark, root)
+    return laps.pit_stop_undercuts(r.processed("pit_stops"), r.processed("lap_times"))
+
+
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
     r = Replay.shared(spark, root)
     return laps.circuit_lap_records(r.processed("lap_times"), r.processed("races"))
