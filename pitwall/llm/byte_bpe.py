@@ -98,9 +98,14 @@ class PartEncoder:
             spelled = word.encode().decode("latin-1").translate(characters)
             return array("i", [token.id for token in model.tokenize(spelled)]).tobytes()
 
-        known = Remembered(of_word, REMEMBERED)
-        return Remembered(lambda part: b"".join(map(known.__getitem__, words.findall(part))),
-                          REMEMBERED)
+        known = Remembered(of_word, REMEMBERED // 4)
+
+        def of_part(part: str) -> bytes:
+            found = words.findall(part)
+            # A part of one word is remembered as a part alone.
+            return of_word(part) if len(found) == 1 else b"".join(map(known.__getitem__, found))
+
+        return Remembered(of_part, REMEMBERED)
 
     def slices(self, text: str | None) -> Iterator[np.ndarray]:
         """Ids of a text, slice by slice."""
