@@ -23,14 +23,16 @@ Other columns are not read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import stored, utf8
+from pitwall.llm.common import in_slices, stored, utf8
 from pitwall.llm.link_groups import components
 
 # 24 bands of 5 registers miss a pair of similarity 0.8 with a chance below 0.0001.
@@ -134,8 +136,10 @@ def hopeful(pairs: DataFrame, classes: DataFrame) -> DataFrame:
                least: pd.Series) -> pd.Series:
         def table(s: pd.Series) -> np.ndarray:
             return np.frombuffer(b"".join(s), ">u2").reshape(-1, REGISTERS)
-        return pd.Series(plausible(table(a), table(b), n_a.to_numpy(float), n_b.to_numpy(float),
-                                   least.to_numpy(float)))
+        numbers = [x.to_numpy(float) for x in (n_a, n_b, least)]
+        found = [plausible(table(a[i:i + 1000]), table(b[i:i + 1000]),
+                           *(x[i:i + 1000] for x in numbers)) for i in range(0, len(a), 1000)]
+        return pd.Series(np.concatenate(found) if found else np.zeros(0, bool))
 
     def side(name: str) -> DataFrame:
         return classes.select(F.col("id").alias(name), F.col("registers").alias(f"r_{name}"),
@@ -149,14 +153,23 @@ def hopeful(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int, key: str,
                  text: str) -> DataFrame:
-    """(id, s) with the full shingle set of every wanted id."""
-    @F.pandas_udf("array<long>")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, width).view(np.int64) for t in texts], dtype=object)
-
-    return stored(docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
-                  .join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                  .select("id", full_set("text").alias("s")), "sets")
+    """(id, s) with the full shingle set of every wanted id. Sets leave a Python worker
+    after about a million bytes of text, so those of a whole batch are never held at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, start = batch.column(0), 0
+            for texts in in_slices(value.as_py() for value in batch.column(1)):
+                sets = [shingles(t, width).view(np.int64) for t in texts]
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(start, len(sets)),
+                     pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["id", "s"])
+                start += len(sets)
+
+    found = (docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
+             .join(wanted, "id", "left_semi").dropDuplicates(["id"]))
+    return stored(found.mapInArrow(
+        run, f"id {found.schema['id'].dataType.simpleString()}, s array<long>"), "sets")
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -173,12 +186,9 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
             .select("bucket", "id", "n", (F.col("n") - F.col("place") + 1).alias("tail")))
 
 
-def verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int,
-           key: str, text: str) -> DataFrame:
+def verify(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by at least percent of their union."""
     likely = hopeful(pairs.withColumn("least", F.lit(percent / 100)), classes)
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    sets = shingle_sets(docs, wanted, width, key, text)
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
     return stored(likely.join(sets.selectExpr("id as a", "s as s_a"), "a")
@@ -245,15 +255,18 @@ def link_classes(classes: DataFrame, docs: DataFrame, width: int, percent: int,
     hubs = members.groupBy("bucket").agg(F.max_by("id", F.struct("central", "id")).alias("b"))
     to_hubs = members.join(hubs, "bucket").filter("id <> b").select(
         F.col("id").alias("a"), "b").distinct()
-    near = verify(to_hubs, classes, docs, width, percent, key, text)
+    # Texts are read once more, for the sets of all classes that may have links.
+    sets = shingle_sets(docs, members.select("id").distinct(), width, key, text)
+    near = verify(to_hubs, classes, sets, percent)
     central = members.select(F.col("id").alias("b"), "central").distinct()
     leaders = near.join(central, "b").groupBy(F.col("a").alias("id")).agg(
         F.max_by("b", F.struct("central", "b")).alias("leader"))
     groups = stored(leaders.join(components(near), "id", "full"), "groups")
-    undecided = mixed_buckets(members.selectExpr("bucket", "id", "0 as n", "0 as tail"), groups).select("id").distinct()
-    rare = rare_shingles(shingle_sets(docs, undecided, width, key, text), percent)
+    undecided = mixed_buckets(members.selectExpr("bucket", "id", "0 as n", "0 as tail"),
+                              groups).select("id").distinct()
+    rare = rare_shingles(sets.join(undecided, "id", "left_semi"), percent)
     between = stored(pairs_between_groups(mixed_buckets(rare, groups), classes, percent), "between")
-    return components(near.union(verify(between, classes, docs, width, percent, key, text)))
+    return components(near.union(verify(between, classes, sets, percent)))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
