@@ -16,7 +16,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import with_value, words_of
+from pitwall.llm.common import bounded_sample, with_value, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -81,19 +81,32 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = 1000) -> list[str]:
-    """Names of the rules, most rejections per second first, as measured on at most
-    sample_rows rows."""
-    sample = measured.limit(sample_rows).persist()
+def order_rules(docs: DataFrame, rules: dict[str, Column], key: str = "doc_id",
+                text: str = "text", sample_rows: int = 4000) -> list[str]:
+    """Names of the rules, most rejections per second first.
+
+    Each rule is timed on at most sample_rows texts, chosen by a hash of their key, with
+    the measures that it reads worked out anew. What a job takes that has no rule to try
+    is not counted as the rule's cost."""
+    sample = bounded_sample(docs.select(key, text), key, sample_rows).coalesce(1).persist()
+    measured = measure(sample, text)
+
+    def seconds(rejects: Column) -> tuple[float, int]:
+        """Shortest of three runs; the first one compiles the rule and reads the sample."""
+        job, times = measured.agg(F.count_if(rejects).alias("n")), []
+        for _ in range(3):
+            began = time.perf_counter()
+            rejected = job.first()["n"]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
     try:
-        rows = max(sample.count(), 1)
+        idle, _ = seconds(F.col(text).isNull())
         gain = {}
         for name, rejects in rules.items():
-            job = sample.agg(F.count_if(rejects).alias("n"))
-            job.collect()  # compiles the rule, so that only its work is timed
-            began = time.perf_counter()
-            rejected = job.collect()[0]["n"]
-            gain[name] = (rejected + 1) / rows / (time.perf_counter() - began)
+            took, rejected = seconds(rejects)
+            cost = max(took - idle, 0.001)
+            gain[name] = rejected / cost, -cost
         return sorted(rules, key=gain.__getitem__, reverse=True)
     finally:
         sample.unpersist()
@@ -109,10 +122,10 @@ def cascade(rules: dict[str, Column], order: list[str]) -> Column:
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Measures and verdict of every document."""
-    measured = measure(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
+    docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     rules = default_rules()
-    order = order_rules(measured, rules)
-    return measured.select(
+    order = order_rules(docs, rules)
+    return measure(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (rules["too_short"] | rules["repeats_itself"]).alias("base_failed"),
         (~cascade(rules, order)).alias("kept"))
