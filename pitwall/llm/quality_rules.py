@@ -82,7 +82,7 @@ def default_rules(text: str = "text") -> dict[str, Column]:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Column], key: str = "doc_id",
-                text: str = "text", sample_rows: int = 4000) -> list[str]:
+                text: str = "text", sample_rows: int = 1000) -> list[str]:
     """Names of the rules, most rejections per second first.
 
     Each rule is timed on at most sample_rows texts, chosen by a hash of their key, with
@@ -92,9 +92,9 @@ def order_rules(docs: DataFrame, rules: dict[str, Column], key: str = "doc_id",
     measured = measure(sample, text)
 
     def seconds(rejects: Column) -> tuple[float, int]:
-        """Shortest of three runs; the first one compiles the rule and reads the sample."""
+        """Shorter of two runs; the first one compiles the rule."""
         job, times = measured.agg(F.count_if(rejects).alias("n")), []
-        for _ in range(3):
+        for _ in range(2):
             began = time.perf_counter()
             rejected = job.first()["n"]
             times.append(time.perf_counter() - began)
