@@ -5,11 +5,11 @@ In every race a driver scores the share of the field it beat, S = (n - rank)
 its rating before the race and F the mean pre-race rating of the rest of the
 field. After the race R moves by K * (S - E).
 
-A driver's ratings form a chain over its own races, which a grouped map walks
-per driver (a career is a bounded group). The field means couple drivers;
-they are taken from the previous pass, starting from everyone at the base
-rating, and passes repeat until no rating moves any more. Each pass is one join, one grouped
-aggregate per race and one grouped map per driver.
+A driver's ratings form a chain over its own races, and the mean ratings of the
+fields couple the drivers. Careers are therefore walked side by side, many to a group, with
+each race's mean rating taken from the pass before, starting from everyone at the
+base rating. Passes repeat until no mean moves any more. Only the means, one row per race,
+pass from one pass to the next; the careers stay where they are.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pitwall.operators.ranking import rank_overall
 
 BASE_RATING = 1500.0
 K_FACTOR = 32.0
-# Passes end when no rating moves by more than this.
+# Passes end when no race's mean rating moves by more than this; no rating can then move more.
 TOLERANCE = 0.001
+# Rated starts walked together: enough to outweigh the cost of a group, few enough for memory.
+STARTS_PER_GROUP = 50_000
 
 _PASS_SCHEMA = ("driver_id long, race_id long, race_date date, pre double, post double, "
-                "score double")
+                "score double, mean double")
 
 
 def race_scores(results: DataFrame, races_raw: DataFrame) -> DataFrame:
@@ -46,22 +48,25 @@ def race_scores(results: DataFrame, races_raw: DataFrame) -> DataFrame:
 
 
 def _walker(base: float, k: float):
-    """The per-driver walk as a closure, so it travels to the Python workers
-    by value and they need no copy of this package installed."""
+    """The walk as a closure, so it travels to the Python workers by value and they
+    need no copy of this package installed."""
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        """One driver's races in date order: rating before and after each."""
-        pdf = pdf.sort_values(["race_date", "race_id"], na_position="last")
-        rating = base
+        """Whole careers in date order: rating before and after each race."""
+        pdf = pdf.sort_values(["driver_id", "race_date", "race_id"], na_position="last")
+        current, rating = None, base
         pre, post = [], []
-        for field, score in zip(pdf["field"].to_numpy(), pdf["score"].to_numpy()):
+        for driver, mean, n, score in zip(*(pdf[c].tolist() for c in (
+                "driver_id", "mean", "n", "score"))):
+            if driver != current:
+                current, rating = driver, base
+            field = (mean * n - rating) / (n - 1)
             expected = 1.0 / (1.0 + 10.0 ** ((field - rating) / 400.0))
             pre.append(rating)
             rating = rating + k * (score - expected)
             post.append(rating)
-        return pd.DataFrame({"driver_id": pdf["driver_id"], "race_id": pdf["race_id"],
-                             "race_date": pdf["race_date"], "pre": pre, "post": post,
-                             "score": pdf["score"]})
+        return pdf.assign(pre=pre, post=post)[
+            ["driver_id", "race_id", "race_date", "pre", "post", "score", "mean"]]
 
     return walk
 
@@ -69,23 +74,22 @@ def _walker(base: float, k: float):
 def rating_history(results: DataFrame, races_raw: DataFrame) -> DataFrame:
     """Every driver's rating before and after each race."""
     scores = tables.materialize(race_scores(results, races_raw))
-    pre = scores.select("race_id", "driver_id", F.lit(BASE_RATING).alias("pre"))
+    groups = scores.count() // STARTS_PER_GROUP + 1
+    careers = tables.materialize(
+        scores.withColumn("careers", F.pmod(F.xxhash64("driver_id"), F.lit(groups)))
+        .repartition(groups, "careers"))
+    known = careers.withColumn("mean", F.lit(BASE_RATING))
     while True:
-        fields = (scores.join(pre, ["race_id", "driver_id"])
-                  .groupBy("race_id").agg(F.sum("pre").alias("total"),
-                                          F.count(F.lit(1)).alias("m")))
-        rows = (scores.join(pre, ["race_id", "driver_id"]).join(fields, "race_id")
-                .withColumn("field", (F.col("total") - F.col("pre")) / (F.col("m") - 1))
-                .select("driver_id", "race_id", "race_date", "field", "score"))
-        history = tables.cut_lineage(
-            rows.groupBy("driver_id").applyInPandas(_walker(BASE_RATING, K_FACTOR),
-                                                    _PASS_SCHEMA))
-        after = history.select("race_id", "driver_id", "pre")
-        moved = (after.join(pre.withColumnRenamed("pre", "old"), ["race_id", "driver_id"])
-                 .agg(F.max(F.abs(F.col("pre") - F.col("old")))).first()[0])
+        history = known.groupBy("careers").applyInPandas(_walker(BASE_RATING, K_FACTOR),
+                                                         _PASS_SCHEMA)
+        # Stored as a table its size is known, so that Spark sends it to the careers while it
+        # is small instead of shuffling them.
+        means = tables.store(history.groupBy("race_id").agg(
+            F.avg("pre").alias("mean"), F.first("mean").alias("old")), "race_means")
+        moved = means.agg(F.max(F.abs(F.col("mean") - F.col("old")))).first()[0]
         if (moved or 0.0) <= TOLERANCE:
-            return history
-        pre = after
+            return tables.cut_lineage(history.drop("mean"))
+        known = careers.join(means.select("race_id", "mean"), "race_id")
 
 
 def driver_elo_rating(results: DataFrame, races_raw: DataFrame) -> DataFrame:

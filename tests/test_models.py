@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ def test_ratings_match_a_race_by_race_loop(spark, sf001):
             assert abs(found[race, d] - rating[d]) < 0.01
 
 
+def test_one_walk_takes_many_careers():
+    starts = pd.DataFrame({
+        "driver_id": [1, 2, 1, 2], "race_id": [5, 5, 6, 6], "race_date": [None] * 4,
+        "n": [2] * 4, "mean": [1500.0] * 4, "score": [1.0, 0.0, 1.0, 0.0]})
+    walked = ratings._walker(1500.0, 32.0)(starts).set_index(["driver_id", "race_id"])
+    assert walked["pre"][1, 5] == walked["pre"][2, 5] == 1500.0
+    assert walked["post"][1, 5] == walked["pre"][1, 6] == 1516.0
+    assert walked["post"][2, 5] == walked["pre"][2, 6] == 1484.0
+
+
 def test_elo_rating_one_row_per_driver(spark, sf01):
     out = reports.driver_elo_rating(spark, sf01).toPandas()
     assert out["driver_id"].is_unique
