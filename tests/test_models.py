@@ -94,6 +94,18 @@ def test_one_walk_takes_many_careers():
     assert walked["post"][2, 5] == walked["pre"][2, 6] == 1484.0
 
 
+def test_rating_history_does_not_depend_on_how_careers_are_grouped(spark, sf001, monkeypatch):
+    r = Replay.shared(spark, sf001)
+
+    def history():
+        return (ratings.rating_history(r.processed("results"), r.raw("races")).toPandas()
+                .set_index(["driver_id", "race_id"])["post"].sort_index())
+
+    together = history()
+    monkeypatch.setattr(ratings, "STARTS_PER_GROUP", 50)
+    pd.testing.assert_series_equal(together, history())
+
+
 def test_elo_rating_one_row_per_driver(spark, sf01):
     out = reports.driver_elo_rating(spark, sf01).toPandas()
     assert out["driver_id"].is_unique
