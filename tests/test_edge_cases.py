@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall import reports
 from pitwall.functions.columns import lap_text_to_ms, race_timestamp
-from pitwall.plans import analytics, calendar
+from pitwall.plans import analytics, calendar, ingest
 from pitwall.plans.warehouse import Replay
 from pitwall.sources.landing import landing_schema
 
@@ -186,3 +186,13 @@ def test_forget_drops_shared_warehouse(spark, landing):
     first = Replay.shared(spark, landing)
     Replay.forget(spark)
     assert Replay.shared(spark, landing) is not first
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_laps_are_shuffled_once_before_repeats_are_compared(spark, landing):
+    plan = _plan(ingest.replay_fact(Replay.shared(spark, landing).raw("lap_times"), ds.LAP_TIMES))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
