@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitwall import datasets as ds
 from pitwall import reports
 from pitwall.functions.columns import lap_text_to_ms, race_timestamp
-from pitwall.plans import analytics, calendar, ingest
+from pitwall.plans import analytics, calendar, ingest, laps
 from pitwall.plans.warehouse import Replay
 from pitwall.sources.landing import landing_schema
 
@@ -196,3 +196,14 @@ def test_laps_are_shuffled_once_before_repeats_are_compared(spark, landing):
     plan = _plan(ingest.replay_fact(Replay.shared(spark, landing).raw("lap_times"), ds.LAP_TIMES))
     assert plan.count("Exchange") == 1
     assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_lap_records_reach_all_laps_without_a_shuffle(spark):
+    times = spark.createDataFrame([(1, 1, 1, 90), (1, 2, 1, 90), (2, 1, 1, 95), (3, 1, 1, 80)],
+                                  "race_id long, driver_id long, lap int, milliseconds int")
+    races = spark.createDataFrame([(1, 7, 2000), (2, 7, 2001), (3, None, 2001)],
+                                  "race_id long, circuit_id long, race_year int")
+    records = laps.circuit_lap_records(times, races)
+    assert sorted(r.driver_id for r in records.collect()) == [1, 2]
+    joins = [line for line in _plan(records).splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
