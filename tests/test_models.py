@@ -106,6 +106,20 @@ def test_rating_history_does_not_depend_on_how_careers_are_grouped(spark, sf001,
     pd.testing.assert_series_equal(together, history())
 
 
+def test_long_careers_settle_in_few_passes(spark, monkeypatch):
+    # 300 races of 12 drivers; five start afresh every 60 races, and lower numbers finish ahead.
+    results = spark.range(300).selectExpr(
+        "id as race_id", "explode(sequence(1, 12)) as place").selectExpr(
+        "race_id", "if(place > 7, place + 100 * (race_id div 60), place) as driver_id",
+        "int(place) as position_order")
+    races = spark.range(300).selectExpr("id as raceId", "date_add(date'2000-01-01', int(id) * 7) as date")
+    passes, store = [], ratings.tables.store
+    monkeypatch.setattr(ratings.tables, "store", lambda df, name: (
+        passes.append(name), store(df, name))[1])
+    assert ratings.rating_history(results, races).count() == 3600
+    assert passes.count("race_means") <= 15
+
+
 def test_elo_rating_one_row_per_driver(spark, sf01):
     out = reports.driver_elo_rating(spark, sf01).toPandas()
     assert out["driver_id"].is_unique
