@@ -134,3 +134,22 @@ def test_in_ranges_and_third_snapshot(spark, sf01):
     ids = sorted(r.driverId for r in
                  marts.driver_snapshot_ranges(drivers, [(1, 5), (16, 20)], True).collect())
     assert ids == [1, 2, 3, 4, 5, 16, 17, 18, 19, 20]
+
+
+def test_an_upsert_lists_only_the_partitions_it_touches(spark, scratch):
+    path = f"{scratch}/many_parts"
+    rows = spark.range(40).selectExpr("int(id) as k", "string(id) as v", "int(if(id = 7, null, id)) as p")
+    tables.replace_table(rows, path, ["p"])
+    spark.sparkContext.setJobGroup("one partition", "")
+    try:
+        assert tables.table_exists(spark, path)
+        tables.upsert(spark, spark.createDataFrame([(3, "new", 3), (7, "new", None)], rows.schema),
+                      path, ["k"], ["p"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("one partition")
+              for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) < 40
+    got = {r["k"]: (r["v"], r["p"]) for r in tables.read_table(spark, path, rows.schema).collect()}
+    assert got == {k: (str(k), k) for k in range(40)} | {3: ("new", 3), 7: ("new", None)}
