@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import datasets as ds
-from pitwall.operators.dedupe import has_null, with_successor
+from pitwall.operators.dedupe import gathered, has_null, with_successor
 from pitwall.plans import ingest
 
 TABLES_IN_ORDER = (ds.RESULTS, ds.QUALIFYING, ds.PIT_STOPS, ds.LAP_TIMES)
@@ -35,36 +35,31 @@ def results_at(history: DataFrame, label: str) -> DataFrame:
 
 
 def delivered_versions(raw: DataFrame, dataset: ds.Dataset) -> DataFrame:
-    """Merge keys and label of every row that a delivery stores."""
+    """Label of every row that a delivery stores, and ``last``, that of the last delivery
+    which holds its key. One shuffle brings a key's history together; a row with a NULL key
+    part is a history of its own."""
     names = {v: k for k, v in dataset.renames.items()}
     keys = [names.get(k, k) for k in dataset.keys]
-    if dataset is ds.RESULTS:
-        return ingest.collapse_delivery(raw, dataset).select("file_date", *keys)
-    rows = raw.select("file_date", *keys)
-    return rows.where(~has_null(keys)).distinct().unionAll(rows.where(has_null(keys)))
+    stored = ingest.collapse_delivery(raw, dataset) if dataset is ds.RESULTS else raw
+    own = F.when(has_null(keys), F.monotonically_increasing_id()).alias("own")
+    rows = gathered(stored.select("file_date", *keys, own), *keys[:2], "own", rows=raw.count())
+    if dataset is not ds.RESULTS:
+        rows = rows.distinct()
+    return rows.select("file_date", F.max("file_date").over(
+        Window.partitionBy(*keys, "own")).alias("last"))
 
 
 def reconcile(raw: DataFrame, processed: DataFrame, dataset: ds.Dataset) -> DataFrame:
-    """The fate of every row of a fact by delivery; see ``load_reconciliation``.
-
-    Versions are counted per key and label first, so a key's history is a short list and
-    one shuffle finds the versions that a later delivery replaced."""
-    versions = delivered_versions(raw, dataset)
-    keys = versions.columns[1:]
-    counted = versions.groupBy(*keys, "file_date").agg(F.count("*").alias("n"))
-    stored = counted.groupBy("file_date").agg(F.sum("n").alias("stored"))
-    replaced = (counted.where(~has_null(keys)).groupBy(*keys).agg(
-        F.max("file_date").alias("last"), F.collect_list(F.struct("file_date", "n")).alias("all"))
-        .select("last", F.inline("all")).where("file_date < last")
-        .groupBy("file_date").agg(F.sum("n").alias("replaced")))
+    """The fate of every row of a fact by delivery; see ``load_reconciliation``."""
+    stored = delivered_versions(raw, dataset).groupBy("file_date").agg(
+        F.count("*").alias("stored"), F.count_if(F.col("file_date") < F.col("last")).alias("replaced"))
     delivered = raw.groupBy("file_date").agg(F.count("*").alias("rows_delivered"))
     current = processed.groupBy("file_date").agg(F.count("*").alias("current"))
 
     def number(name: str):
         return F.coalesce(name, F.lit(0).cast("long"))
 
-    rows = delivered.join(stored, "file_date", "left").join(replaced, "file_date", "left").join(
-        current, "file_date", "left").select(
+    rows = delivered.join(stored, "file_date", "left").join(current, "file_date", "left").select(
         F.lit(dataset.name).alias("table_name"), "file_date", "rows_delivered",
         (F.col("rows_delivered") - number("stored")).alias("rows_collapsed"),
         number("replaced").alias("rows_replaced"), number("current").alias("rows_current"))
