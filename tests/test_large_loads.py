@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import dedupe
+from pitwall.plans import laps
 
 
 def optimized(df):
@@ -34,3 +35,9 @@ def test_latest_rows_read_their_input_once(spark):
     latest = dedupe.latest_rows_per_key(rows, ["k"], "v")
     assert sorted(r.n for r in latest.collect()) == [2, 3, 4, 5]
     assert optimized(latest).collectLeaves().size() == 1
+
+
+def test_gaps_read_laps_once(spark):
+    gaps = laps.gap_to_leader_by_lap(lap_rows(spark, 70))
+    assert optimized(gaps).collectLeaves().size() == 1
+    assert gaps.where("gap_ms = 0").select("lap").distinct().count() == 10
