@@ -131,14 +131,20 @@ def lap_time_model(lap_times: DataFrame, qualifying: DataFrame, races: DataFrame
     """Lap time of each test lap: the car's qualifying pace (its own best time,
     else the race's median qualifying time) times the typical ratio of lap
     time to that pace, learned on training seasons per lap stage and circuit
-    and pulled toward the stage's own ratio where a circuit has few laps."""
+    and pulled toward the stage's own ratio where a circuit has few laps.
+
+    What is known of a race is first joined to its cars. Laps then meet it by race and
+    driver, so the laps of a long race never come together in one task."""
     q = qualifying_features(qualifying)
-    laps = (lap_times.where(~has_null(["race_id", "driver_id", "lap"]))
+    complete = lap_times.where(~has_null(["race_id", "driver_id", "lap"])).select(
+        "race_id", "driver_id", "lap", "milliseconds")
+    cars = (complete.select("race_id", "driver_id").distinct()
             .join(races.select("race_id", "race_year", "circuit_id"), "race_id")
             .join(q.select("race_id", "driver_id", "q_ms"), ["race_id", "driver_id"], "left")
             .join(q.select("race_id", "q_median_ms").distinct(), "race_id", "left")
-            .withColumn("pace", F.coalesce("q_ms", "q_median_ms"))
-            .withColumn("stage", _lap_stage(F.col("lap"))))
+            .withColumn("pace", F.coalesce("q_ms", "q_median_ms")))
+    laps = complete.join(cars, ["race_id", "driver_id"]).withColumn(
+        "stage", _lap_stage(F.col("lap")))
     train = laps.where((F.col("race_year") <= last_train_year)
                        & F.col("milliseconds").isNotNull() & F.col("pace").isNotNull())
     ratio = F.col("milliseconds") / F.col("pace")
@@ -148,7 +154,9 @@ def lap_time_model(lap_times: DataFrame, qualifying: DataFrame, races: DataFrame
                        F.count(F.lit(1)).alias("n_c")))
     test = laps.where((F.col("race_year") >= first_test_year)
                       & F.col("milliseconds").isNotNull())
-    scored = (test.join(by_stage, "stage", "left").join(by_circuit, ["stage", "circuit_id"], "left")
+    # Three rows for each circuit at most, which every task can hold.
+    scored = (test.join(F.broadcast(by_stage), "stage", "left")
+              .join(F.broadcast(by_circuit), ["stage", "circuit_id"], "left")
               .withColumn("r", F.coalesce(
                   (F.col("r_c") * F.col("n_c") + F.col("r_s") * STAGE_LAPS)
                   / (F.col("n_c") + STAGE_LAPS), "r_s")))

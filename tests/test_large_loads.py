@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import dedupe
-from pitwall.plans import laps
+from pitwall.plans import laps, models
 
 
 def optimized(df):
@@ -41,3 +41,18 @@ def test_gaps_read_laps_once(spark):
     gaps = laps.gap_to_leader_by_lap(lap_rows(spark, 70))
     assert optimized(gaps).collectLeaves().size() == 1
     assert gaps.where("gap_ms = 0").select("lap").distinct().count() == 10
+
+
+def test_laps_meet_races_by_driver(spark):
+    """No laps are dealt by race alone."""
+    races = spark.createDataFrame([(1, 2020, 5)], "race_id bigint, race_year int, circuit_id bigint")
+    qualifying = spark.createDataFrame(
+        [(1, 1, 1, 1, "1:30.000", None, None)],
+        "qualify_id bigint, race_id bigint, driver_id bigint, position int, q1 string, q2 string,"
+        "q3 string")
+    plan = models.lap_time_model(lap_rows(spark, 70), qualifying, races)
+    lines = optimized(plan).toString().splitlines()
+    by_race = [left for join, left in zip(lines, lines[1:])
+               if "Join" in join and "race_id" in join and "driver_id" not in join]
+    assert by_race and not any("lap#" in left for left in by_race)
+    assert plan.count() == 70
