@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators import tables
+from pitwall.operators.dedupe import gathered
 from pitwall.plans.marts import RACE_RESULT_VERSIONS_SQL
 
 DIMENSIONS = ("race_year", "circuit_location", "team", "driver_name")
@@ -19,20 +21,21 @@ def report_cube(race_result: DataFrame) -> DataFrame:
     ``grouped_by`` names the dimensions of a row's subset; the others are NULL. A NULL
     value of a dimension in the subset is a group of its own. No rows give no totals.
 
-    Results are added up per race before they are repeated for the subsets, and races are
-    counted from groups that hold each race once. So the grand total, which covers all
-    rows, reaches its task as one partial sum from every other task."""
+    Results are added up per race and subset first, and races are counted from groups that
+    hold each race once. So the grand total, which covers all rows, reaches its task as one
+    partial sum from every other task. Races are dealt to tasks by the number of rows that
+    the subsets make of them, as a task holds the groups of its races in memory."""
+    rows = tables.materialize(race_result.select(*DIMENSIONS, "race_id", "position", "points"))
     place = F.col("position")
-    per_race = race_result.groupBy(*DIMENSIONS, "race_id").agg(
-        F.count("*").alias("entries"), F.count_if(place == 1).alias("wins"),
-        F.count_if(place.between(1, 3)).alias("podiums"),
-        F.sum(F.col("points").cast("double")).alias("points"))
     subsets = [(*s, "race_id") for n in range(len(DIMENSIONS) + 1)
                for s in combinations(DIMENSIONS, n)]
     names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
-    in_race = per_race.groupingSets([[F.col(c) for c in s] for s in subsets],
-                                    *DIMENSIONS, "race_id").agg(
-        names.alias("grouped_by"), *[F.sum(t).alias(t) for t in TOTALS])
+    dealt = gathered(rows, "race_id", rows=rows.count() * len(subsets))
+    in_race = dealt.groupingSets([[F.col(c) for c in s] for s in subsets],
+                                 *DIMENSIONS, "race_id").agg(
+        names.alias("grouped_by"), F.count("*").alias("entries"),
+        F.count_if(place == 1).alias("wins"), F.count_if(place.between(1, 3)).alias("podiums"),
+        F.sum(F.col("points").cast("double")).alias("points"))
     return in_race.groupBy("grouped_by", *DIMENSIONS).agg(
         F.count("race_id").alias("races"), *[F.sum(t).alias(t) for t in TOTALS])
 

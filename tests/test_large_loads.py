@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import dedupe
-from pitwall.plans import laps, models
+from pitwall.plans import cube, laps, models
 
 
 def optimized(df):
@@ -56,3 +56,15 @@ def test_laps_meet_races_by_driver(spark):
                if "Join" in join and "race_id" in join and "driver_id" not in join]
     assert by_race and not any("lap#" in left for left in by_race)
     assert plan.count() == 70
+
+
+def test_cube_deals_races_by_the_rows_they_become(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    results = spark.range(300).selectExpr(
+        "id % 50 AS race_id", "2001 AS race_year", "'Here' AS circuit_location", "'A' AS team",
+        "string(id) AS driver_name", "int(id % 7) AS position", "float(1) AS points")
+    totals = cube.report_cube(results)
+    dealt = [line for line in optimized(totals).toString().splitlines()
+             if "RepartitionByExpression" in line]
+    assert len(dealt) == 1 and "race_id" in dealt[0] and ", 48" in dealt[0]
+    assert totals.where("grouped_by = ''").first()["entries"] == 300
