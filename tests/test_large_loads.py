@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pitwall.operators import dedupe
-from pitwall.plans import cube, laps, models
+from pitwall.plans import cube, laps, marts, models
 
 
 def optimized(df):
@@ -68,3 +68,18 @@ def test_cube_deals_races_by_the_rows_they_become(spark, monkeypatch):
              if "RepartitionByExpression" in line]
     assert len(dealt) == 1 and "race_id" in dealt[0] and ", 48" in dealt[0]
     assert totals.where("grouped_by = ''").first()["entries"] == 300
+
+
+def test_weekly_standings_are_not_gathered_in_memory(spark):
+    """The rows that repeat standings for every week go straight to the sum over weeks."""
+    versions = spark.createDataFrame(
+        [(1, 2021, "A", "X", 25.0, 1, "2021-03-21"), (2, 2021, "A", "X", 18.0, 2, "2021-03-28")],
+        "race_id long, race_year int, driver_name string, driver_nationality string, "
+        "points float, position int, file_date string")
+    states = marts.standing_states(versions, marts.DRIVER_GROUP)
+    lines = [line.lstrip(" :+-") for line in optimized(states).toString().splitlines()]
+    above = [line.split()[0] for line in lines[:next(
+        i for i, line in enumerate(lines) if line.startswith("Union"))]]
+    assert "Aggregate" not in above and "Window" in above
+    assert sorted((r["at"], r.total_points) for r in states.collect()) == [
+        ("2021-03-21", 25.0), ("2021-03-28", 43.0)]
